@@ -1,0 +1,24 @@
+"""Combine single-row aggregates without a cross join."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def one_row(values: Mapping[str, DataFrame], cast: str = "bigint") -> DataFrame:
+    """Put several one-row, one-column aggregates side by side in one row.
+
+    Each input is tagged with its output name and unioned; a final
+    aggregation pivots the tags into columns.  Column order follows
+    ``values``.
+    """
+    parts = [df.select(F.lit(name).alias("__name"), F.col(df.columns[0]).cast(cast).alias("__value")) for name, df in values.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.agg(
+        *[F.max(F.when(F.col("__name") == name, F.col("__value"))).cast(cast).alias(name) for name in values]
+    )
