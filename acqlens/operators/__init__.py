@@ -8,7 +8,7 @@ from acqlens.operators.checks import (
     repeated_values,
 )
 from acqlens.operators.dedup import keep_earliest, keep_latest, newest_as_of
-from acqlens.operators.joins import bag_difference, broadcast_if_bounded, reconcile
+from acqlens.operators.joins import bag_difference, broadcast_if_bounded, join_on, reconcile
 
 __all__ = [
     "accepted_values",
@@ -16,6 +16,7 @@ __all__ = [
     "broadcast_if_bounded",
     "freshness_status",
     "keep_earliest",
+    "join_on",
     "keep_latest",
     "newest_as_of",
     "not_null",

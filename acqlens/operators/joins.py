@@ -1,10 +1,10 @@
-"""Join helpers: size-checked broadcast, reconciliation and bag difference."""
+"""Join helpers: size-checked broadcast, keyed joins, reconciliation, bag difference."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,29 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    how: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Join on ``left[a] == right[b]`` for each pair, plus equal ``by`` columns.
+
+    The ``by`` columns of ``right`` are dropped from the result; every other
+    column is kept as it is, so callers name right-side columns apart.
+    """
+    r = right.select(*[F.col(c).alias(f"__by_{c}") for c in by], *[c for c in right.columns if c not in by])
+    cond: Column | None = None
+    for a, b in [*[(c, f"__by_{c}") for c in by], *pairs]:
+        term = left[a] == r[b]
+        cond = term if cond is None else cond & term
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"__by_{c}" for c in by])
+
+
 def reconcile(
     ours: DataFrame,
     truth: DataFrame,
@@ -29,12 +52,15 @@ def reconcile(
     """Full outer join of two measures on ``keys``; a missing side becomes 0.
 
     NULL keys never pair, so an unmatched row from either side stays a row
-    of its own.  Returns the keys (from whichever side exists), both
+    of its own.  Returns the keys (from whichever side exists) and both
     measures zero-filled.
     """
     o = ours.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col(ours_col).alias("__ours"))
     t = truth.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col(truth_col).alias("__truth"))
-    cond = [F.col(f"__o_{k}") == F.col(f"__t_{k}") for k in keys]
+    cond = None
+    for k in keys:
+        term = F.col(f"__o_{k}") == F.col(f"__t_{k}")
+        cond = term if cond is None else cond & term
     joined = o.join(t, cond, "full")
     return joined.select(
         *[F.coalesce(F.col(f"__o_{k}"), F.col(f"__t_{k}")).alias(k) for k in keys],
@@ -58,8 +84,6 @@ def bag_difference(before: DataFrame, after: DataFrame, side_col: str = "side")
         .agg(F.sum(F.col("__n") * F.col("__sign")).alias("__net"))
         .where(F.col("__net") != 0)
     )
-    return net.select(
-        *cols,
-        F.when(F.col("__net") > 0, F.lit("after_only")).otherwise(F.lit("before_only")).alias(side_col),
-        F.explode(F.array_repeat(F.lit(1), F.abs("__net").cast("int"))).alias("__copy"),
-    ).drop("__copy")
+    side = F.when(F.col("__net") > 0, F.lit("after_only")).otherwise(F.lit("before_only"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.abs("__net").cast("int")))
+    return net.select(*cols, side.alias(side_col), copies.alias("__copy")).drop("__copy")

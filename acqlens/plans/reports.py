@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acqlens.config import MONEY, Settings
 from acqlens.functions import hour_start_utc, money, safe_ratio
 from acqlens.operators import keep_latest
-from acqlens.plans.models import _attribute, user_conversions_daily, user_revenue_daily
+from acqlens.plans.models import attribute, user_conversions_daily, user_revenue_daily
 
 _MEASURES = ("spend_usd", "installs", "trials", "purchases", "gross_revenue", "refund_amount", "net_revenue")
 
@@ -103,7 +103,7 @@ def organic_install_share_daily(events_daily: DataFrame) -> DataFrame:
 def _purchasers_daily(events: DataFrame, ft: DataFrame) -> DataFrame:
     """Purchasing (user, day) rows credited to the first-touch campaign."""
     per_user = user_conversions_daily(events).where(F.col("purchases") > 0)
-    return _attribute(per_user, ft)
+    return attribute(per_user, ft)
 
 
 def distinct_buyers_daily(events: DataFrame, ft: DataFrame) -> DataFrame:
@@ -213,14 +213,14 @@ def tiktok_hourly_performance(
         F.count_if(F.col("event_type") == "trial_start").alias("trials"),
         F.count_if(F.col("event_type") == "purchase").alias("purchases"),
     )
-    conv = _attribute(conv, anchor).select(
+    conv = attribute(conv, anchor).select(
         "stat_hour_utc", "campaign_id", zero_money.alias("spend_usd"), zero.alias("installs"),
         "trials", "purchases", zero_money.alias("net_revenue"),
     )
     rev = billing.groupBy("user_id", hour_start_utc("created_at_utc").alias("stat_hour_utc")).agg(
         F.sum("amount_usd").alias("net_revenue")
     )
-    rev = _attribute(rev, anchor).select(
+    rev = attribute(rev, anchor).select(
         "stat_hour_utc", "campaign_id", zero_money.alias("spend_usd"), zero.alias("installs"),
         zero.alias("trials"), zero.alias("purchases"), F.col("net_revenue").cast(MONEY).alias("net_revenue"),
     )

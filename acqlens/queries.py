@@ -4,14 +4,17 @@ returns the result as a lazy DataFrame."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT
-from acqlens.plans import audits, quality, reports
+from acqlens.plans import audits, build, cohorts, history, labels, monitoring, quality, reports
 from acqlens.plans.pipeline import Pipeline
+from acqlens.sources import landing, storage
 from acqlens.sources.tables import Feeds
+from acqlens.streaming import attribution
+from acqlens.streaming import feeds as stream_feeds
 
 
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
@@ -260,3 +263,125 @@ def feed_row_count_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_dedup_summary(spark: SparkSession, root: str) -> DataFrame:
     return audits.feed_dedup_summary(pipeline(spark, root).feeds)
+
+
+# History and change tracking
+def reconciliation_history(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return history.reconciliation_history(p.feeds, p.settings)
+
+
+def replay_loads_daily(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return history.replay_loads_daily(p.feeds, p.settings)
+
+
+# The data diff compares the report built from loads up to this day with
+# the report built from every load.
+DIFF_CUTOFF = date(2026, 5, 10)
+
+
+def mart_data_diff(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return history.mart_data_diff(p.feeds, p.settings, DIFF_CUTOFF)
+
+
+# Calendar over which daily freshness is tracked.
+FRESHNESS_FIRST_DAY = date(2026, 2, 16)
+FRESHNESS_LAST_DAY = date(2026, 5, 18)
+
+
+def freshness_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.freshness_history(pipeline(spark, root).feeds, FRESHNESS_FIRST_DAY, FRESHNESS_LAST_DAY)
+
+
+# Labels over time
+def campaign_mapping_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return labels.campaign_mapping_scd2(pipeline(spark, root).spend_daily)
+
+
+def marketing_performance_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return labels.marketing_performance_point_in_time(
+        p.spend_daily, p.daily_facts, labels.campaign_mapping_scd2(p.spend_daily)
+    )
+
+
+# Cohorts, integrity, monitoring
+def cohort_roas(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return cohorts.cohort_roas(p.first_touch, p.billing_transactions_clean, p.spend_daily)
+
+
+def mart_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    return build.mart_integrity_check(pipeline(spark, root))
+
+
+def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    return build.run_data_tests(pipeline(spark, root))
+
+
+def metric_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.metric_anomaly_alerts(pipeline(spark, root).report_unsorted)
+
+
+def build_marketing_mart(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_marketing_mart(Feeds.from_folder(spark, root), DEFAULT).report
+
+
+# Landing and incremental jobs.  Written tables live under the session's
+# checkpoint folder, one folder per job and input location.
+def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds.from_folder(spark, root)
+    landed = landing.land_tables(feeds, storage.job_dir(spark, "raw", root))
+    return landing.load_summary(landed)
+
+
+def _landed(spark: SparkSession, root: str) -> str:
+    raw_root = storage.job_dir(spark, "raw", root)
+    landing.land_tables(Feeds.from_folder(spark, root), raw_root, register=False)
+    return raw_root
+
+
+def stream_attribution_events(spark: SparkSession, root: str) -> DataFrame:
+    raw = _landed(spark, root)
+    paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_attribution_events", root))
+    return stream_feeds.stream_attribution_events(spark, f"{raw}/attribution_events", paths, DEFAULT)
+
+
+def stream_billing_transactions(spark: SparkSession, root: str) -> DataFrame:
+    raw = _landed(spark, root)
+    paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_billing_transactions", root))
+    return stream_feeds.stream_billing_transactions(spark, f"{raw}/billing_transactions", paths, DEFAULT)
+
+
+def stream_tiktok_spend(spark: SparkSession, root: str) -> DataFrame:
+    raw = _landed(spark, root)
+    paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_tiktok_spend", root))
+    return stream_feeds.stream_tiktok_spend(spark, f"{raw}/tiktok_spend_hourly", paths, DEFAULT)
+
+
+def merge_meta_restatements(spark: SparkSession, root: str) -> DataFrame:
+    raw = _landed(spark, root)
+    paths = stream_feeds.StreamPaths(storage.job_dir(spark, "merge_meta_restatements", root))
+    return stream_feeds.merge_meta_restatements(spark, f"{raw}/meta_spend_export", paths)
+
+
+def _attribution_state(spark: SparkSession, root: str) -> attribution.AttributionState:
+    raw = _landed(spark, root)
+    state = attribution.AttributionState(storage.job_dir(spark, "attribution_state", root))
+    attribution.run_events(spark, f"{raw}/attribution_events", state, DEFAULT)
+    attribution.run_billing(spark, f"{raw}/billing_transactions", state, DEFAULT)
+    return state
+
+
+def upsert_first_touch(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.current_first_touch(spark, _attribution_state(spark, root))
+
+
+def stream_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.events_daily(spark, _attribution_state(spark, root))
+
+
+def stream_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.revenue_daily(spark, _attribution_state(spark, root))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acqlens.operators.joins import broadcast_if_bounded
 from acqlens.sources.schemas import ACCOUNT_MAP, FEED_NAMES
 
+# Column naming the snapshot (last load day included) a row belongs to.
+SNAPSHOT = "as_of_load_date"
+# Load days are calendar days, so the snapshot list stays small.
+MAX_SNAPSHOTS = 100_000
+
 TABLE_NAMES: tuple[str, ...] = (*FEED_NAMES, ACCOUNT_MAP)
 
 
@@ -94,6 +100,37 @@ class Feeds:
         cut = F.lit(last_load_date).cast("date")
         return self.map_feeds(lambda _, df: df.where(F.col("load_date") <= cut))
 
+    def load_dates(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Distinct ``load_date`` values of the named feeds (all by default)."""
+        chosen = names or FEED_NAMES
+        parts = [self._tables[n].select(F.col("load_date").alias(SNAPSHOT)) for n in chosen]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.where(F.col(SNAPSHOT).isNotNull()).distinct()
+
+    def as_of_each_load(self, names: Sequence[str] | None = None) -> Feeds:
+        """Every feed row repeated once per later snapshot, tagged ``as_of_load_date``.
+
+        Snapshots are the distinct load dates of the named feeds.  A row
+        belongs to each snapshot on or after its own load date, so
+        computing any model per ``as_of_load_date`` gives, in one plan, the
+        model as it stood after each load day.  The lookup stays whole.
+        Rows grow by the number of later snapshots, which suits the spend
+        feeds; row-level feeds over long histories are better replayed
+        incrementally.
+        """
+        loads = broadcast_if_bounded(self.load_dates(names), MAX_SNAPSHOTS)
+        last = loads.agg(F.max(SNAPSHOT)).first()[0]
+        if last is None:
+            return self.map_feeds(lambda _, df: df.withColumn(SNAPSHOT, F.lit(None).cast("date")).limit(0))
+
+        def expand(_: str, df: DataFrame) -> DataFrame:
+            days = df.withColumn("__day", F.explode(F.sequence(F.col("load_date"), F.lit(last))))
+            return days.join(loads, days["__day"] == loads[SNAPSHOT], "inner").drop("__day")
+
+        return self.map_feeds(expand)
+
     def without_users(self, users: DataFrame) -> Feeds:
         """Drop every event and transaction row of the given ``user_id`` values."""
         erased = users.select(F.col("user_id").alias("__erased")).distinct()
