@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT
-from acqlens.plans import audits, build, cohorts, history, labels, monitoring, quality, reports
+from acqlens.plans import audits, build, cohorts, history, incremental, labels, monitoring, quality, reports
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing, storage
 from acqlens.sources.tables import Feeds
@@ -385,3 +385,18 @@ def stream_events_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return attribution.revenue_daily(spark, _attribution_state(spark, root))
+
+
+# Incremental refresh of the published report: the window below is the
+# one a daily scheduler would pass (the last two weeks, three days back).
+REFRESH_START = date(2026, 5, 4)
+REFRESH_END = date(2026, 5, 17)
+REFRESH_LOOKBACK_DAYS = 3
+
+
+def refresh_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    table = f"{storage.job_dir(spark, 'published_report', root)}/marketing_performance_daily"
+    if not storage.exists(spark, table):
+        incremental.publish_report(p, table)
+    return incremental.refresh_mart_incremental(p, table, REFRESH_START, REFRESH_END, REFRESH_LOOKBACK_DAYS)
