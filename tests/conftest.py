@@ -43,13 +43,33 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def _duck(folder):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = _duck(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = _duck(odd_dir)
     yield con
     con.close()

@@ -17,6 +17,14 @@ def test_matches_reference_sql(name, spark, duck, sf001):
     assert same_bag(got, expected), bag_diff(got, expected)
 
 
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sql_on_odd_rows(name, spark, duck_odd, odd_dir):
+    df = getattr(queries, name)(spark, odd_dir)
+    expected = duck_odd.execute(reference_sql(name)).fetchall()
+    got = df.collect()
+    assert same_bag(got, expected), bag_diff(got, expected)
+
+
 def test_report_order_matches(spark, duck, sf001):
     got = [tuple(r) for r in queries.marketing_performance_daily(spark, sf001).select("date", "channel", "campaign_id").collect()]
     keys = [(r[0], r[1], r[3]) for r in duck.execute(reference_sql("marketing_performance_daily")).fetchall()]
