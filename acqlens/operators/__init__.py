@@ -2,16 +2,19 @@
 
 from acqlens.operators.checks import (
     accepted_values,
+    age_micros,
     freshness_status,
     not_null,
     orphans,
     repeated_values,
+    whole_seconds,
 )
 from acqlens.operators.dedup import keep_earliest, keep_latest, newest_as_of
 from acqlens.operators.joins import bag_difference, broadcast_if_bounded, join_on, reconcile
 
 __all__ = [
     "accepted_values",
+    "age_micros",
     "bag_difference",
     "broadcast_if_bounded",
     "freshness_status",
@@ -23,4 +26,5 @@ __all__ = [
     "orphans",
     "reconcile",
     "repeated_values",
+    "whole_seconds",
 ]

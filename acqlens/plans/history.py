@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, Settings
-from acqlens.operators import bag_difference, freshness_status
+from acqlens.operators import age_micros, bag_difference, freshness_status, whole_seconds
 from acqlens.plans.pipeline import Pipeline
 from acqlens.plans.quality import freshness_column
 from acqlens.sources.schemas import FEEDS
@@ -82,11 +82,11 @@ def freshness_history(feeds: Feeds, first_day: date, last_day: date) -> DataFram
         joined = calendar.join(first_seen, calendar["as_of_date"] == first_seen["__known"], "left")
         running = Window.partitionBy("feed").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, 0)
         with_newest = joined.select("feed", "as_of_date", F.max("__newest").over(running).alias("newest_at"))
-        as_of_s = F.unix_date("as_of_date").cast("bigint") * F.lit(86400) + F.lit(86399)
-        age = (as_of_s - F.unix_seconds("newest_at")).cast("bigint")
+        as_of_us = (F.unix_date("as_of_date").cast("bigint") * F.lit(86400) + F.lit(86399)) * F.lit(1_000_000)
+        age = age_micros(as_of_us, F.col("newest_at"))
         parts.append(
             with_newest.select(
-                "feed", "as_of_date", "newest_at", age.alias("age_seconds"),
+                "feed", "as_of_date", "newest_at", whole_seconds(age).alias("age_seconds"),
                 freshness_status(age, spec.warn_after, spec.error_after).alias("status"),
             )
         )

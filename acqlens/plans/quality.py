@@ -16,7 +16,15 @@ from acqlens.config import (
     Settings,
 )
 from acqlens.functions import date_start_utc
-from acqlens.operators import accepted_values, freshness_status, not_null, orphans, repeated_values
+from acqlens.operators import (
+    accepted_values,
+    age_micros,
+    freshness_status,
+    not_null,
+    orphans,
+    repeated_values,
+    whole_seconds,
+)
 from acqlens.sources.schemas import FEEDS, declared_schemas
 from acqlens.sources.tables import Feeds
 
@@ -133,17 +141,17 @@ def source_freshness(feeds: Feeds, as_of: datetime) -> DataFrame:
     Reads the raw feeds only, so it can run before the build.  ``as_of``
     is a UTC instant (naive values are taken as UTC).
     """
-    as_of_s = int(_utc_seconds(as_of))
+    as_of_us = F.lit(int(round(_utc_seconds(as_of) * 1_000_000)))
     parts = []
     for name, df in feeds.feeds().items():
         spec = FEEDS[name]
         newest = df.agg(F.max(freshness_column(name, df)).alias("newest_at"))
-        age = (F.lit(as_of_s) - F.unix_seconds("newest_at")).cast("bigint")
+        age = age_micros(as_of_us, F.col("newest_at"))
         parts.append(
             newest.select(
                 F.lit(name).alias("feed"),
                 "newest_at",
-                age.alias("age_seconds"),
+                whole_seconds(age).alias("age_seconds"),
                 freshness_status(age, spec.warn_after, spec.error_after).alias("status"),
             )
         )
