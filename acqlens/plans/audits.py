@@ -72,7 +72,7 @@ def duplicate_event_report(raw_events: DataFrame, clean_events: DataFrame) -> Da
 def _restatements(df: DataFrame, feed: str, period: F.Column, order: list[str], amount: F.Column) -> DataFrame:
     keyed = df.select(
         period.alias("period_start"), F.col("__campaign_id").alias("campaign_id"), amount.cast(MONEY).alias("amount"),
-        F.struct(*[F.col(c) for c in order]).alias("__order"),
+        F.struct(*[F.col(c) for c in order], amount.cast(MONEY)).alias("__order"),
     )
     agg = keyed.groupBy("period_start", "campaign_id").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -90,7 +90,8 @@ def spend_restatement_report(feeds: Feeds) -> DataFrame:
     """Spend keys delivered more than once with differing amounts.
 
     Versions are ordered as each prep model orders them (Meta by export
-    time then load, the others by load), the landing file breaking ties.
+    time then load, the others by load), the landing file breaking ties
+    and, among rows still tied, the amount.
     """
     meta = _restatements(
         feeds.meta_spend_export.withColumn("__campaign_id", F.col("campaign.id")),
