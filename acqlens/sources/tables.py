@@ -28,68 +28,80 @@ class Feeds:
     unchanged.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         missing = [n for n in TABLE_NAMES if n not in tables]
         if missing:
             raise ValueError(f"missing input tables: {missing}")
-        self._tables = dict(tables)
+        self._sources = dict(tables)
+        self._loaded: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> Feeds:
-        """Read ``<root>/<table>.parquet`` for every input table."""
+        """``<root>/<table>.parquet`` for every input table, each opened on first use."""
         base = root.rstrip("/")
-        return cls({n: spark.read.parquet(f"{base}/{n}.parquet") for n in TABLE_NAMES})
+        return cls({n: (lambda n=n: spark.read.parquet(f"{base}/{n}.parquet")) for n in TABLE_NAMES})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Feeds:
         """Use tables or views already registered under their names."""
-        return cls({n: spark.table(f"{prefix}{n}") for n in TABLE_NAMES})
+        return cls({n: (lambda n=n: spark.table(f"{prefix}{n}")) for n in TABLE_NAMES})
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        if name not in self._loaded:
+            source = self._sources[name]
+            self._loaded[name] = source if isinstance(source, DataFrame) else source()
+        return self._loaded[name]
+
+    @property
+    def _tables(self) -> dict[str, Callable[[], DataFrame]]:
+        return {n: (lambda n=n: self[n]) for n in self._sources}
 
     @property
     def meta_spend_export(self) -> DataFrame:
-        return self._tables["meta_spend_export"]
+        return self["meta_spend_export"]
 
     @property
     def tiktok_spend_hourly(self) -> DataFrame:
-        return self._tables["tiktok_spend_hourly"]
+        return self["tiktok_spend_hourly"]
 
     @property
     def google_ads_spend(self) -> DataFrame:
-        return self._tables["google_ads_spend"]
+        return self["google_ads_spend"]
 
     @property
     def attribution_events(self) -> DataFrame:
-        return self._tables["attribution_events"]
+        return self["attribution_events"]
 
     @property
     def billing_transactions(self) -> DataFrame:
-        return self._tables["billing_transactions"]
+        return self["billing_transactions"]
 
     @property
     def forex_rates(self) -> DataFrame:
-        return self._tables["forex_rates"]
+        return self["forex_rates"]
 
     @property
     def platform_daily_totals(self) -> DataFrame:
-        return self._tables["platform_daily_totals"]
+        return self["platform_daily_totals"]
 
     @property
     def account_channel_map(self) -> DataFrame:
-        return self._tables[ACCOUNT_MAP]
+        return self[ACCOUNT_MAP]
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.account_channel_map.sparkSession
 
     def feeds(self) -> dict[str, DataFrame]:
         """The seven feeds, without the lookup."""
-        return {n: self._tables[n] for n in FEED_NAMES}
+        return {n: self[n] for n in FEED_NAMES}
 
-    def replace(self, **tables: DataFrame) -> Feeds:
+    def replace(self, **tables: DataFrame | Callable[[], DataFrame]) -> Feeds:
         return Feeds({**self._tables, **tables})
 
     def map_feeds(self, fn: Callable[[str, DataFrame], DataFrame]) -> Feeds:
-        """Apply ``fn(name, df)`` to each feed; the lookup stays whole."""
-        return self.replace(**{n: fn(n, df) for n, df in self.feeds().items()})
+        """Apply ``fn(name, df)`` to each feed, each on first use; the lookup stays whole."""
+        return self.replace(**{n: (lambda n=n: fn(n, self[n])) for n in FEED_NAMES})
 
     def loaded_through(self, last_load_date: date | str) -> Feeds:
         """Only the rows of loads up to ``last_load_date`` (lookup whole).
@@ -103,7 +115,7 @@ class Feeds:
     def load_dates(self, names: Sequence[str] | None = None) -> DataFrame:
         """Distinct ``load_date`` values of the named feeds (all by default)."""
         chosen = names or FEED_NAMES
-        parts = [self._tables[n].select(F.col("load_date").alias(SNAPSHOT)) for n in chosen]
+        parts = [self[n].select(F.col("load_date").alias(SNAPSHOT)) for n in chosen]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
