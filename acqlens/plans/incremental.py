@@ -12,8 +12,11 @@ from acqlens.plans.pipeline import Pipeline
 
 
 def publish_report(p: Pipeline, table_path: str) -> None:
-    """Write the whole daily report, partitioned by date."""
-    p.report_unsorted.write.mode("overwrite").partitionBy("date").parquet(table_path)
+    """Publish the whole daily report as a new table partitioned by date.
+
+    Fails if ``table_path`` already holds a table; refresh it instead.
+    """
+    p.report_unsorted.write.mode("errorifexists").partitionBy("date").parquet(table_path)
 
 
 def refresh_mart_incremental(

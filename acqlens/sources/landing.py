@@ -62,7 +62,8 @@ def land_feed(df: DataFrame, target: str) -> None:
         seen = spark.read.parquet(target).select(F.col("load_epoch").alias("__seen")).distinct()
         seen = broadcast_if_bounded(seen, 1_000_000)
         new = df.join(seen, df["load_epoch"] == seen["__seen"], "left_anti")
-    new.repartition("load_date").write.mode("append").partitionBy("load_date").parquet(target)
+    # Each task writes its own files per load day; sorting keeps one file open per task.
+    new.sortWithinPartitions("load_date").write.mode("append").partitionBy("load_date").parquet(target)
 
 
 def land_tables(feeds: Feeds, raw_root: str, register: bool = True) -> Feeds:
