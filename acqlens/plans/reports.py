@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acqlens.config import MONEY, Settings
 from acqlens.functions import hour_start_utc, money, safe_ratio
 from acqlens.operators import keep_latest
-from acqlens.plans.models import attribute, user_conversions_daily, user_revenue_daily
+from acqlens.plans.models import attribute, user_conversions_daily
 
 _MEASURES = ("spend_usd", "installs", "trials", "purchases", "gross_revenue", "refund_amount", "net_revenue")
 

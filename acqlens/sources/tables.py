@@ -92,6 +92,11 @@ class Feeds:
     def spark(self) -> SparkSession:
         return self.account_channel_map.sparkSession
 
+    def register(self, prefix: str = "") -> None:
+        """Make every table queryable by name (``<prefix><table>``) as a temporary view."""
+        for name in TABLE_NAMES:
+            self[name].createOrReplaceTempView(f"{prefix}{name}")
+
     def feeds(self) -> dict[str, DataFrame]:
         """The seven feeds, without the lookup."""
         return {n: self[n] for n in FEED_NAMES}

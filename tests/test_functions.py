@@ -3,7 +3,6 @@
 from datetime import datetime, timezone
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from acqlens.functions import clean_campaign_id, hour_start_utc, safe_ratio, to_local
 
