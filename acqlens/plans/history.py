@@ -35,11 +35,12 @@ def reconciliation_history(feeds: Feeds, settings: Settings) -> DataFrame:
     )
 
 
-def replay_loads_daily(feeds: Feeds, settings: Settings) -> DataFrame:
-    """Totals of the daily report rebuilt after each load day of any feed.
+def replay_by_snapshots(feeds: Feeds, settings: Settings) -> DataFrame:
+    """Report totals after each load day, by running the whole build per snapshot.
 
-    Equivalent to a fresh build from the rows loaded up to each day; the
-    last row equals the totals of the full build.
+    Every row is repeated for each later load day, so this is only suited
+    to short histories; ``replay.replay_loads_daily`` computes the same
+    totals from version intervals.  Days whose report is empty give no row.
     """
     p = Pipeline(feeds.as_of_each_load(), settings, by=(SNAPSHOT,))
     return p.report_unsorted.groupBy(SNAPSHOT).agg(

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT
-from acqlens.plans import audits, build, cohorts, history, incremental, labels, monitoring, quality, reports
+from acqlens.plans import audits, build, cohorts, history, incremental, labels, monitoring, quality, replay, reports
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing, storage
 from acqlens.sources.tables import Feeds
@@ -273,7 +273,7 @@ def reconciliation_history(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_loads_daily(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
-    return history.replay_loads_daily(p.feeds, p.settings)
+    return replay.replay_loads_daily(p.feeds, p.settings)
 
 
 # The data diff compares the report built from loads up to this day with

@@ -53,6 +53,20 @@ def test_replay_last_day_equals_full_build(spark, sf001, pipe):
     assert (replay.spend_usd, replay.installs, replay.trials, replay.purchases, replay.net_revenue) == tuple(totals)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_equals_rebuilding_every_snapshot(spark, data_dir, folder):
+    import os
+
+    from acqlens.plans import replay
+
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, folder))
+    fast = {r[0]: tuple(r) for r in replay.replay_loads_daily(feeds, DEFAULT).collect()}
+    slow = {r[0]: tuple(r) for r in history.replay_by_snapshots(feeds, DEFAULT).collect()}
+    assert set(slow) <= set(fast)
+    for day, row in fast.items():
+        assert row == slow.get(day, (day, Decimal(0), 0, 0, 0, Decimal(0)))
+
+
 def test_replay_matches_fresh_builds_on_sampled_days(spark, sf001, pipe):
     replay = {r.as_of_load_date: r for r in queries.replay_loads_daily(spark, sf001).collect()}
     days = sorted(replay)
