@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, Settings
 from acqlens.operators import age_micros, bag_difference, freshness_status, whole_seconds
+from acqlens.plans import spend_history
 from acqlens.plans.pipeline import Pipeline
 from acqlens.plans.quality import freshness_column
 from acqlens.sources.schemas import FEEDS
@@ -22,8 +23,17 @@ RECONCILIATION_FEEDS = (
 def reconciliation_history(feeds: Feeds, settings: Settings) -> DataFrame:
     """Reconciliation per platform as it stood after each load day of the spend feeds.
 
-    One plan computes every snapshot: spend rows are tagged with each
-    later load day and the reconciliation runs keyed by that tag.
+    Computed from version intervals (see ``spend_history``), without
+    repeating rows per load day.
+    """
+    return spend_history.reconciliation_history(feeds, settings, RECONCILIATION_FEEDS)
+
+
+def reconciliation_history_by_snapshots(feeds: Feeds, settings: Settings) -> DataFrame:
+    """The same history by rebuilding the reconciliation for every snapshot.
+
+    Spend rows are tagged with each later load day and the reconciliation
+    runs keyed by that tag; suited to short histories and used as a check.
     """
     p = Pipeline(feeds.as_of_each_load(RECONCILIATION_FEEDS), settings, by=(SNAPSHOT,))
     tol = F.lit(settings.reconciliation_tolerance)

@@ -13,9 +13,10 @@ load days then gives the totals as of each day.
 * Conversions and revenue are summed per (user, day, load day) first;
   each (user, day) timeline then carries its running total to the
   campaign of the user's first touch as of each load day.
-* The report repeats a day's facts for every extra spend row of the same
-  campaign and day; that fan-out is added from the spend side, whose rows
-  are few, by looking up the facts as of each load day.
+* Spend rows follow the same intervals (``spend_history``).  The report
+  repeats a day's facts for every extra spend row of the same campaign and
+  day, so facts and spend-row counts are followed together per
+  (date, campaign) and facts x (rows - 1) is added.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, ORGANIC_KEY, Settings
 from acqlens.operators import newest_as_of
-from acqlens.plans import prep
-from acqlens.plans.pipeline import Pipeline
+from acqlens.plans import prep, spend_history
 from acqlens.sources.tables import SNAPSHOT, Feeds
 
 CUT = "__cut"
@@ -172,47 +172,43 @@ def replay_loads_daily(feeds: Feeds, settings: Settings) -> DataFrame:
     snapshots = feeds.load_dates()
     events = _event_versions(feeds, settings)
     billing = _billing_versions(feeds, settings)
-    deltas = _fact_deltas(events, billing, first_touch_timeline(events))
-
-    # Facts summed over all days and campaigns, as of each load day.
-    per_cut = deltas.groupBy(F.col(CUT).alias("__c")).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    running_all = Window.orderBy(SNAPSHOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = snapshots.join(per_cut, snapshots[SNAPSHOT] == per_cut["__c"], "left").select(
-        SNAPSHOT, *[F.sum(F.coalesce(m, F.lit(0))).over(running_all).alias(m) for m in MEASURES]
-    )
-
-    # Spend per load day, and the extra report rows of campaign-days with repeated spend.
-    spend = Pipeline(feeds.as_of_each_load(), settings, by=(SNAPSHOT,)).spend_daily
-    spend_total = spend.groupBy(F.col(SNAPSHOT).alias("__s")).agg(F.sum("spend_usd").alias("spend_usd"))
-    repeats = (
-        spend.where(F.col("campaign_id").isNotNull())
-        .groupBy(SNAPSHOT, F.col("spend_date").alias("date"), F.col("campaign_id").alias("campaign_key"))
-        .agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .where(F.col("extra") > 0)
-    )
-    zero = F.lit(0)
-    lookups = repeats.select(F.col(SNAPSHOT).alias("__t"), F.lit(1).alias("__kind"), "date", "campaign_key", "extra",
-                             *[zero.cast(deltas.schema[m].dataType).alias(m) for m in MEASURES])
-    changes = deltas.select(F.col(CUT).alias("__t"), F.lit(0).alias("__kind"), "date", "campaign_key",
-                            F.lit(0).cast("bigint").alias("extra"), *MEASURES)
-    w = Window.partitionBy("date", "campaign_key").orderBy("__t", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    as_of = changes.unionByName(lookups).select(
-        "__t", "__kind", "extra", *[F.sum(m).over(w).alias(m) for m in MEASURES]
-    ).where(F.col("__kind") == 1)
-    fan_out = as_of.groupBy(F.col("__t").alias("__f")).agg(*[F.sum(F.col(m) * F.col("extra")).alias(f"x_{m}") for m in MEASURES])
-
-    out = base.join(fan_out, base[SNAPSHOT] == fan_out["__f"], "left").join(
-        spend_total, base[SNAPSHOT] == spend_total["__s"], "left"
-    )
-
-    def total(m: str) -> Column:
-        return F.col(m) + F.coalesce(F.col(f"x_{m}"), F.lit(0))
-
-    return out.select(
+    facts = _fact_deltas(events, billing, first_touch_timeline(events))
+    spend = spend_history.labelled_deltas(spend_history.spend_row_deltas(feeds, settings), feeds.account_channel_map)
+
+    # Report rows repeat a campaign-day's facts once per extra spend row: follow
+    # facts and spend-row counts per (date, campaign) and add facts x (rows - 1).
+    keys = ["date", "campaign_key"]
+    zero_facts = {m: F.lit(0).cast(facts.schema[m].dataType) for m in MEASURES}
+    counts = spend.where(F.col("campaign_id").isNotNull()).select(
+        CUT, F.col("spend_date").alias("date"), F.col("campaign_id").alias("campaign_key"),
+        *[v.alias(m) for m, v in zero_facts.items()], F.col("rows").alias("spend_rows"),
+    )
+    timeline = spend_history.running(
+        facts.withColumn("spend_rows", F.lit(0).cast("bigint")).unionByName(counts), keys, [*MEASURES, "spend_rows"]
+    )
+    extra = F.greatest(F.col("spend_rows") - F.lit(1), F.lit(0))
+    fan_out = spend_history.steps(
+        spend_history.with_next(timeline, keys), keys, {m: F.col(m) * extra for m in MEASURES}
+    )
+
+    zero_money = F.lit(0).cast(MONEY)
+    changes = (
+        facts.select(CUT, *MEASURES, zero_money.alias("spend_usd"))
+        .unionByName(fan_out.select(CUT, *MEASURES, zero_money.alias("spend_usd")))
+        .unionByName(spend.select(CUT, *[v.alias(m) for m, v in zero_facts.items()], F.col("spend").alias("spend_usd")))
+        .groupBy(F.col(CUT).alias("__c"))
+        .agg(*[F.sum(m).alias(m) for m in (*MEASURES, "spend_usd")])
+    )
+    # One row per load day (a small, calendar-bounded table) with running totals.
+    upto = Window.orderBy(SNAPSHOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = snapshots.join(changes, snapshots[SNAPSHOT] == changes["__c"], "left").select(
+        SNAPSHOT, *[F.sum(F.coalesce(m, F.lit(0))).over(upto).alias(m) for m in (*MEASURES, "spend_usd")]
+    )
+    return totals.select(
         SNAPSHOT,
-        F.coalesce("spend_usd", F.lit(0)).cast(MONEY).alias("spend_usd"),
-        total("installs").cast("bigint").alias("installs"),
-        total("trials").cast("bigint").alias("trials"),
-        total("purchases").cast("bigint").alias("purchases"),
-        total("net_revenue").cast(MONEY).alias("net_revenue"),
+        F.col("spend_usd").cast(MONEY).alias("spend_usd"),
+        F.col("installs").cast("bigint").alias("installs"),
+        F.col("trials").cast("bigint").alias("trials"),
+        F.col("purchases").cast("bigint").alias("purchases"),
+        F.col("net_revenue").cast(MONEY).alias("net_revenue"),
     )

@@ -92,6 +92,16 @@ def test_reconciliation_history_matches_fresh_build(spark, sf001, pipe):
     assert same_bag(got, fresh.collect()), bag_diff(got, fresh.collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconciliation_history_equals_rebuilding_every_snapshot(spark, data_dir, folder):
+    import os
+
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, folder))
+    fast = history.reconciliation_history(feeds, DEFAULT).collect()
+    slow = history.reconciliation_history_by_snapshots(feeds, DEFAULT).collect()
+    assert same_bag(fast, slow), bag_diff(fast, slow)
+
+
 def test_mart_data_diff_is_the_bag_difference(spark, sf001, pipe):
     cut = queries.DIFF_CUTOFF
     before = Pipeline(pipe.feeds.loaded_through(cut), DEFAULT).report_unsorted
