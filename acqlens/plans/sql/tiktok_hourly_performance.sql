@@ -8,14 +8,14 @@ facts AS (
     FROM tiktok_spend_hourly_latest h
     LEFT JOIN forex_rates_latest f ON f.currency = h.currency AND f.rate_date = CAST(h.stat_hour_local AS DATE)
     UNION ALL
-    SELECT time_bucket(INTERVAL 1 HOUR, first_install_at_utc), first_touch_campaign_id, 0, 1, 0, 0, 0 FROM anchor
+    SELECT date_trunc('hour', first_install_at_utc AT TIME ZONE 'UTC') AT TIME ZONE 'UTC', first_touch_campaign_id, 0, 1, 0, 0, 0 FROM anchor
     UNION ALL
-    SELECT time_bucket(INTERVAL 1 HOUR, e.event_at_utc), a.first_touch_campaign_id, 0, 0,
+    SELECT date_trunc('hour', e.event_at_utc AT TIME ZONE 'UTC') AT TIME ZONE 'UTC', a.first_touch_campaign_id, 0, 0,
            CASE WHEN e.event_type = 'trial_start' THEN 1 ELSE 0 END, CASE WHEN e.event_type = 'purchase' THEN 1 ELSE 0 END, 0
     FROM attribution_events_clean e JOIN anchor a ON e.user_id = a.user_id
     WHERE e.event_type IN ('trial_start', 'purchase')
     UNION ALL
-    SELECT time_bucket(INTERVAL 1 HOUR, b.created_at_utc), a.first_touch_campaign_id, 0, 0, 0, 0, b.amount_usd
+    SELECT date_trunc('hour', b.created_at_utc AT TIME ZONE 'UTC') AT TIME ZONE 'UTC', a.first_touch_campaign_id, 0, 0, 0, 0, b.amount_usd
     FROM billing_transactions_clean b JOIN anchor a ON b.user_id = a.user_id
 ), names AS (
     SELECT campaign_id, arg_max(campaign_name, (stat_hour_utc, campaign_name)) AS campaign_name
