@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _OWN_DIR_KEY = "acqlens.localWorkDir"
@@ -40,8 +41,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
