@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from acqlens.plans.pipeline import Pipeline
 from acqlens.sources.schemas import declared_schemas
 from acqlens.sources.tables import Feeds
 
+log = logging.getLogger(__name__)
+
 PREP_MODELS = (
     "meta_spend_latest", "google_spend_latest", "tiktok_spend_hourly_latest", "tiktok_spend_daily_native",
     "forex_rates_latest", "platform_totals_latest", "attribution_events_clean", "billing_transactions_clean",
@@ -111,18 +114,27 @@ class Build:
     pipeline: Pipeline
     report: DataFrame
     tests: DataFrame
+    results: dict[str, tuple[int, str]]
 
 
-def build_marketing_mart(feeds: Feeds, settings: Settings, publish: bool = True) -> Build:
-    """Type the inputs, build every model, publish them by layer, attach the tests.
+def build_marketing_mart(feeds: Feeds, settings: Settings, publish: bool = True, run_tests: bool = True) -> Build:
+    """Type the inputs, build every model, publish them by layer and run the data tests.
 
     Published names are ``prep_<model>``, ``intermediate_<model>`` and
     ``mart_<model>`` as temporary views, plus ``raw_<feed>`` for the typed
-    inputs and ``tests_data_test_results`` for the test outcomes.
+    inputs and ``tests_data_test_results`` for the test outcomes.  Each
+    test's failure count and status is logged and kept in ``results``; a
+    failing test does not stop the build (the reconciliation test is
+    expected to fail on days a feed never delivered).
     """
     typed = typed_feeds(feeds)
     p = Pipeline(typed, settings)
     tests = run_data_tests(p)
+    results: dict[str, tuple[int, str]] = {}
+    if run_tests:
+        for row in tests.collect():
+            results[row.test] = (row.failures, row.status)
+            log.log(logging.INFO if row.status == "pass" else logging.WARNING, "data test %s: %s (%d failures)", row.test, row.status, row.failures)
     if publish:
         for name, df in typed.feeds().items():
             df.createOrReplaceTempView(f"raw_{name}")
@@ -131,5 +143,5 @@ def build_marketing_mart(feeds: Feeds, settings: Settings, publish: bool = True)
             for name in names:
                 getattr(p, name).createOrReplaceTempView(f"{layer}_{name}")
         tests.createOrReplaceTempView("tests_data_test_results")
-    return Build(p, p.marketing_performance_daily, tests)
+    return Build(p, p.marketing_performance_daily, tests, results)
 

@@ -63,3 +63,13 @@ def test_tiktok_conversion_uses_same_day_rate_only(golden):
     assert usd[date(2026, 4, 1)].data_source == "load1|load1"
     assert usd[date(2026, 4, 2)].spend_usd is None
     assert usd[date(2026, 4, 2)].data_source == "load1"
+
+
+def test_build_runs_and_reports_each_data_test(spark):
+    result = build.build_marketing_mart(golden_feeds(spark), DEFAULT, publish=True)
+    assert result.results["spend_reconciles_within_0_5pct"] == (2, "fail")
+    assert result.results["events_user_has_install"] == (1, "fail")
+    assert result.results["account_map_account_id_unique"] == (0, "pass")
+    assert len(result.results) == 11
+    assert spark.table("intermediate_first_touch").count() == 4
+    assert spark.table("tests_data_test_results").count() == 11
