@@ -68,3 +68,52 @@ def cohort_roas(ft: DataFrame, billing: DataFrame, spend: DataFrame, windows: Se
         "campaign_id", F.col("window_days").cast("int").alias("window_days"), "users", "spend_usd", "net_revenue",
         safe_ratio("net_revenue", "spend_usd").alias("roas"),
     )
+
+
+PURCHASE_WINDOWS = (1, 7, 30)
+
+
+def cohort_purchase_rate(ft: DataFrame, events: DataFrame, windows: Sequence[int] = PURCHASE_WINDOWS) -> DataFrame:
+    """Share of each campaign's mature install cohorts that purchased within N days.
+
+    ``as_of`` is the latest local event day.  A user counts as a buyer for N
+    when a purchase event falls 0 to N local days after the install day
+    (earlier purchases do not count).  Cohorts are mature when install day +
+    N ≤ as_of.  Purchases are first reduced to each user's earliest
+    qualifying day, so a heavy user is one row before the join.
+    """
+    as_of = events.agg(F.max(F.to_date("event_at_local"))).first()[0]
+    if as_of is None:
+        return ft.sparkSession.createDataFrame(
+            [], "campaign_id string, window_days int, users bigint, buyers bigint, purchase_rate double"
+        )
+    anchor = ft.select(
+        F.col("user_id").alias("__ft_user"),
+        F.col("first_touch_campaign_id").alias("campaign_id"),
+        F.to_date("first_install_at_local").alias("install_date"),
+    )
+    purchases = events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull()).select(
+        "user_id", F.to_date("event_at_local").alias("day")
+    )
+    per_user_day = purchases.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_user_day.join(anchor, per_user_day["user_id"] == anchor["__ft_user"], "inner")
+    first_offset = (
+        joined.where(F.col("day") >= F.col("install_date"))
+        .groupBy(F.col("user_id").alias("__buyer"))
+        .agg(F.min(F.datediff("day", "install_date")).alias("offset"))
+    )
+    users = ft.join(first_offset, ft["user_id"] == first_offset["__buyer"], "left").select(
+        F.col("first_touch_campaign_id").alias("campaign_id"),
+        F.to_date("first_install_at_local").alias("install_date"),
+        "offset",
+        F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days"),
+    )
+    mature = users.where(F.date_add("install_date", F.col("window_days")) <= F.lit(as_of))
+    agg = mature.groupBy("campaign_id", "window_days").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("offset") <= F.col("window_days")).alias("buyers"),
+    )
+    return agg.select(
+        "campaign_id", F.col("window_days").cast("int"), F.col("users").cast("bigint"), F.col("buyers").cast("bigint"),
+        (F.col("buyers") / F.col("users")).cast("double").alias("purchase_rate"),
+    )

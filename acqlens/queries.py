@@ -400,3 +400,8 @@ def refresh_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
     if not storage.exists(spark, table):
         incremental.publish_report(p, table)
     return incremental.refresh_mart_incremental(p, table, REFRESH_START, REFRESH_END, REFRESH_LOOKBACK_DAYS)
+
+
+def cohort_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return cohorts.cohort_purchase_rate(p.first_touch, p.attribution_events_clean)
