@@ -117,3 +117,46 @@ def cohort_purchase_rate(ft: DataFrame, events: DataFrame, windows: Sequence[int
         "campaign_id", F.col("window_days").cast("int"), F.col("users").cast("bigint"), F.col("buyers").cast("bigint"),
         (F.col("buyers") / F.col("users")).cast("double").alias("purchase_rate"),
     )
+
+
+def cohort_ltv_curve(ft: DataFrame, billing: DataFrame, max_days: int = 30) -> DataFrame:
+    """Cumulative net revenue per installed user by days since install, per first-touch campaign.
+
+    For each day N from 0 to ``max_days``, over users whose install day + N
+    ≤ as_of (the latest local transaction day): users, the net revenue of
+    their transactions 0 to N local days after install, and that revenue per
+    user.  Organic users form the NULL campaign.  The N axis is a fixed
+    parameter, so each revenue row is repeated at most ``max_days + 1`` times.
+    """
+    as_of = billing.agg(F.max(F.to_date("created_at_local"))).first()[0]
+    if as_of is None:
+        return ft.sparkSession.createDataFrame(
+            [], "campaign_id string, days_since_install int, users bigint, net_revenue decimal(22,9), net_revenue_per_user decimal(38,9)"
+        )
+    limit = F.lit(as_of)
+    axis = F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("days_since_install")
+    zero_money = F.lit(0).cast(MONEY)
+    cohort = ft.select(
+        F.col("first_touch_campaign_id").alias("campaign_id"), F.to_date("first_install_at_local").alias("install_date"), axis
+    ).where(F.date_add("install_date", F.col("days_since_install")) <= limit).select(
+        "campaign_id", "days_since_install", F.lit(1).cast("bigint").alias("users"), zero_money.alias("net_revenue")
+    )
+    anchor = ft.select(
+        F.col("user_id").alias("__ft_user"), F.col("first_touch_campaign_id").alias("campaign_id"),
+        F.to_date("first_install_at_local").alias("install_date"),
+    )
+    per_user = user_revenue_daily(billing)
+    rev = per_user.join(anchor, per_user["user_id"] == anchor["__ft_user"], "inner").select(
+        "campaign_id", "install_date", F.datediff("day", "install_date").alias("offset"), "net_revenue"
+    ).where(F.col("offset").between(0, max_days))
+    rev = rev.select("campaign_id", "install_date", "offset", "net_revenue", axis).where(
+        (F.col("offset") <= F.col("days_since_install"))
+        & (F.date_add("install_date", F.col("days_since_install")) <= limit)
+    ).select("campaign_id", "days_since_install", F.lit(0).cast("bigint").alias("users"), F.col("net_revenue").cast(MONEY).alias("net_revenue"))
+    agg = cohort.unionByName(rev).groupBy("campaign_id", "days_since_install").agg(
+        F.sum("users").alias("users"), F.sum("net_revenue").cast(MONEY).alias("net_revenue")
+    ).where(F.col("users") > 0)
+    return agg.select(
+        "campaign_id", F.col("days_since_install").cast("int"), F.col("users").cast("bigint"), "net_revenue",
+        safe_ratio("net_revenue", "users").alias("net_revenue_per_user"),
+    )

@@ -405,3 +405,8 @@ def refresh_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
 def cohort_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
     return cohorts.cohort_purchase_rate(p.first_touch, p.attribution_events_clean)
+
+
+def cohort_ltv_curve(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return cohorts.cohort_ltv_curve(p.first_touch, p.billing_transactions_clean)
