@@ -114,3 +114,12 @@ def test_raw_zone_appends_each_load_once(spark):
     summary = {(r.feed, r.load_epoch): r.row_count for r in landing.load_summary(again).collect()}
     assert summary[("google_ads_spend", 1775290000)] == 1
     assert summary[("attribution_events", 1775200000)] == 10
+
+
+def test_load_day_cut_prunes_raw_zone_partitions(spark):
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = landing.land_tables(golden_feeds(spark), raw, register=False)
+    cut = landed.loaded_through("2026-04-03").google_ads_spend
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_date" in plan and "<= 2026-04-03" in plan
+    assert cut.count() == 1
