@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +141,7 @@ def source_freshness(feeds: Feeds, as_of: datetime) -> DataFrame:
     Reads the raw feeds only, so it can run before the build.  ``as_of``
     is a UTC instant (naive values are taken as UTC).
     """
-    as_of_us = F.lit(int(round(_utc_seconds(as_of) * 1_000_000)))
+    as_of_us = F.lit(_utc_micros(as_of))
     parts = []
     for name, df in feeds.feeds().items():
         spec = FEEDS[name]
@@ -161,10 +161,13 @@ def source_freshness(feeds: Feeds, as_of: datetime) -> DataFrame:
     return out
 
 
-def _utc_seconds(ts: datetime) -> float:
-    from datetime import timezone
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-    return (ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)).timestamp()
+
+def _utc_micros(ts: datetime) -> int:
+    """Microseconds since the epoch, exactly; a naive value is taken as UTC."""
+    aware = ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
 # Domains and contracts
