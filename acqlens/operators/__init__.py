@@ -10,7 +10,7 @@ from acqlens.operators.checks import (
     whole_seconds,
 )
 from acqlens.operators.dedup import keep_earliest, keep_latest, newest_as_of
-from acqlens.operators.joins import bag_difference, broadcast_if_bounded, join_on, reconcile
+from acqlens.operators.joins import bag_difference, broadcast_if_bounded, join_on, reconcile, skew_safe_join
 
 __all__ = [
     "accepted_values",
@@ -25,6 +25,7 @@ __all__ = [
     "not_null",
     "orphans",
     "reconcile",
+    "skew_safe_join",
     "repeated_values",
     "whole_seconds",
 ]

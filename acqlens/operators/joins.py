@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,3 +88,60 @@ def bag_difference(before: DataFrame, after: DataFrame, side_col: str = "side")
     side = F.when(F.col("__net") > 0, F.lit("after_only")).otherwise(F.lit("before_only"))
     copies = F.explode(F.array_repeat(F.lit(1), F.abs("__net").cast("int")))
     return net.select(*cols, side.alias(side_col), copies.alias("__copy")).drop("__copy")
+
+
+SALT = "__salt"
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[tuple[str, str]],
+    how: str,
+    hot_share: float = 0.01,
+    buckets: int = 32,
+    spread: Sequence[str] = (),
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``big[a] == small[b]`` with hot keys split across tasks.
+
+    Keys holding at least ``hot_share`` of ``big``'s rows are found with one
+    aggregation; there are at most ``1 / hot_share`` of them, so their list is
+    broadcast.  Rows of hot keys are spread over ``buckets`` salts (by a hash
+    of the ``spread`` columns) and the matching ``small`` rows are repeated
+    once per salt; every other key joins unchanged.  Works for inner, left,
+    left_semi and left_anti joins, whose result it does not change.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type for salting: {how}")
+    big_keys = [a for a, _ in on]
+    total = big.count()
+    limit = max(1, math.ceil(total * hot_share))
+    # A key is hot with at least ceil(total * share) rows, so at most 1 / share keys are.
+    hot = (
+        big.groupBy(*big_keys).agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= limit)
+        .select(*[F.col(a).alias(f"__hot_{i}") for i, a in enumerate(big_keys)], F.lit(True).alias("__is_hot"))
+    )
+    hot = F.broadcast(hot)
+
+    def flag(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+        cond = None
+        for i, c in enumerate(cols):
+            term = df[c] == hot[f"__hot_{i}"]
+            cond = term if cond is None else cond & term
+        return df.join(hot, cond, "left").drop(*[f"__hot_{i}" for i in range(len(cols))])
+
+    spread_cols = [F.col(c) for c in spread] or [F.monotonically_increasing_id()]
+    salted_big = flag(big, big_keys).withColumn(
+        SALT, F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*spread_cols), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("__is_hot")
+    salted_small = flag(small, [b for _, b in on]).withColumn(
+        SALT,
+        F.explode(F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("__is_hot").withColumnRenamed(SALT, "__small_salt")
+    cond = salted_big[SALT] == salted_small["__small_salt"]
+    for a, b in on:
+        cond = cond & (salted_big[a] == salted_small[b])
+    joined = salted_big.join(salted_small, cond, how)
+    drop = [SALT] if how in ("left_semi", "left_anti") else [SALT, "__small_salt"]
+    return joined.drop(*drop)

@@ -23,6 +23,7 @@ from acqlens.operators import (
     not_null,
     orphans,
     repeated_values,
+    skew_safe_join,
     whole_seconds,
 )
 from acqlens.sources.schemas import FEEDS, declared_schemas
@@ -98,7 +99,7 @@ def conversions_before_install(events: DataFrame, ft: DataFrame) -> DataFrame:
     """Trials and purchases stamped before the user's first install."""
     anchor = ft.select(F.col("user_id").alias("__ft_user"), "first_install_at_utc")
     conv = events.where(F.col("event_type").isin("trial_start", "purchase"))
-    joined = conv.join(anchor, conv["user_id"] == anchor["__ft_user"], "inner").where(
+    joined = skew_safe_join(conv, anchor, [("user_id", "__ft_user")], "inner", spread=["event_id"]).where(
         F.col("first_install_at_utc") > F.col("event_at_utc")
     )
     gap = F.unix_micros("first_install_at_utc") - F.unix_micros("event_at_utc")

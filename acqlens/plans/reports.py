@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, Settings
 from acqlens.functions import hour_start_utc, money, safe_ratio
-from acqlens.operators import keep_latest
+from acqlens.operators import keep_latest, skew_safe_join
 from acqlens.plans.models import attribute, user_conversions_daily
 
 _MEASURES = ("spend_usd", "installs", "trials", "purchases", "gross_revenue", "refund_amount", "net_revenue")
@@ -133,7 +133,7 @@ def approx_purchase_delay_quantiles(events: DataFrame, ft: DataFrame, accuracy:
     """
     anchor = ft.select(F.col("user_id").alias("__ft_user"), "first_touch_campaign_id", "first_install_at_utc")
     purchases = events.where(F.col("event_type") == "purchase")
-    joined = purchases.join(anchor, purchases["user_id"] == anchor["__ft_user"], "inner")
+    joined = skew_safe_join(purchases, anchor, [("user_id", "__ft_user")], "inner", spread=["event_id"])
     hours = (F.unix_micros("event_at_utc") - F.unix_micros("first_install_at_utc")) / F.lit(3_600_000_000.0)
     delays = joined.select(F.col("first_touch_campaign_id").alias("campaign_id"), hours.alias("hours")).where(
         F.col("hours") >= 0

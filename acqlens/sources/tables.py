@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.operators.joins import broadcast_if_bounded
+from acqlens.operators.joins import broadcast_if_bounded, skew_safe_join
 from acqlens.sources.schemas import ACCOUNT_MAP, FEED_NAMES
 
 # Column naming the snapshot (last load day included) a row belongs to.
@@ -153,7 +153,7 @@ class Feeds:
         erased = users.select(F.col("user_id").alias("__erased")).distinct()
 
         def drop(df: DataFrame) -> DataFrame:
-            return df.join(erased, df["user_id"] == erased["__erased"], "left_anti")
+            return skew_safe_join(df, erased, [("user_id", "__erased")], "left_anti")
 
         return self.replace(
             attribution_events=drop(self.attribution_events),
