@@ -73,3 +73,22 @@ def test_build_runs_and_reports_each_data_test(spark):
     assert len(result.results) == 11
     assert spark.table("intermediate_first_touch").count() == 4
     assert spark.table("tests_data_test_results").count() == 11
+
+
+def test_reporting_currency_must_be_usd():
+    from acqlens.config import Settings
+
+    with pytest.raises(ValueError):
+        Settings(reporting_currency="EUR")
+
+
+def test_account_listed_twice_repeats_the_days_events(spark):
+    feeds = golden_feeds(spark)
+    doubled = feeds.account_channel_map.unionByName(feeds.account_channel_map.where("account_id = 'm1'"))
+    p = Pipeline(feeds.replace(account_channel_map=doubled), DEFAULT)
+    rows = [r for r in p.marketing_performance_daily.collect() if r.campaign_id == "101"]
+    assert len(rows) == 4 and sum(r.installs for r in rows) == 2
+    checks = {r.measure: r for r in build.mart_integrity_check(p).collect()}
+    assert checks["installs"].status == "fail" and checks["installs"].difference == 1
+    assert checks["net_revenue"].difference == 24
+    assert checks["spend_usd"].status == "pass"
