@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.llm import mixing, pieces, secrets, simhash
+from acqlens.llm import mixing, pieces, quality_classifier, secrets, simhash, url_filter, vector_search
 from acqlens.llm.quality_rules import quality_rules as rules
 
 
@@ -67,3 +67,37 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("found", lambda s: s["kind"] != secrets.RANDOM)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+#: Parts of the web that crawls leave out, and the exceptions.
+BLOCKED, ALLOWED = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its address: by the longest fitting rule, else by the list of crawl loops.
+
+    The list holds the addresses that the crawl fetched again and again: those
+    of more than one page, the query string aside.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    host, path = url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url"))
+    again = pages.groupBy(url_filter.whole_key(host, path).alias("key")).count().where("count > 1 and key != '='").select("key")
+    block = again.union(spark.createDataFrame([(r,) for r in BLOCKED], "key string"))
+    allow = spark.createDataFrame([(r,) for r in ALLOWED], "key string")
+    return url_filter.judged(pages, block, allow).select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    labelled = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = quality_classifier.scored(docs, quality_classifier.fit(labelled, docs))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of highest product with every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    found = vector_search.top_products(vectors, F.col("vec_id") % 50 == 0)
+    return found.withColumn("rank", F.col("rank").cast("int"))
