@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.llm import mixing, pieces, quality_classifier, secrets, simhash, url_filter, vector_search
+from acqlens.llm import lm_score, mixing, pieces, quality_classifier, repeats, secrets, simhash, url_filter, vector_search
 from acqlens.llm.quality_rules import quality_rules as rules
 
 
@@ -101,3 +101,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     found = vector_search.top_products(vectors, F.col("vec_id") % 50 == 0)
     return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to language models that learnt from four fifths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    found = lm_score.lm_scores(_table(spark, folder, "documents"), ~held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return found.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 35-word windows found elsewhere too, and a digest of the others."""
+    found = repeats.without_repeats(_table(spark, folder, "documents"), width=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
