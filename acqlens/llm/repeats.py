@@ -36,7 +36,7 @@ ROUNDS = 6
 #: Stands for a context that reaches beyond its text.
 FAR = 1 << 20
 #: Text that is counted together in one bucket, and that is worked on as one group.
-BUCKET_BYTES, GROUP_BYTES = 64 << 20, 16 << 20
+BUCKET_BYTES, GROUP_BYTES = 32 << 20, 8 << 20
 
 ENTRIES = "bucket int, names binary, keys binary, text binary, at binary, size binary"
 PLACES = "part int, kind int, keys binary, text binary, at binary, size binary"
@@ -128,6 +128,11 @@ def _places(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(x) for x in out)
 
 
+def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in texts.to_batches():
+        yield from slices(batch, "text")
+
+
 def _rows(rows: list[list], schema: str) -> pa.RecordBatch:
     fields = [f.strip().split(" ") for f in schema.split(",")]
     kinds = {"int": pa.int32(), "binary": pa.binary()}
@@ -219,8 +224,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
 
     def name_windows(texts: pa.Table, places: pa.Table) -> pa.Table:
         rows = []
-        texts = texts.combine_chunks()
-        for part in texts.to_batches():
+        for part in _parts(texts):
             words, keys = find_words(*text_bytes(part["text"])), part["key"].to_numpy()
             at = np.flatnonzero(open_windows(words, keys, places, width))
             of = words.text[at]
@@ -233,7 +237,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
 
     def remove(texts: pa.Table, places: pa.Table) -> pa.Table:
         out = []
-        for part in texts.combine_chunks().to_batches():
+        for part in _parts(texts):
             words = find_words(*text_bytes(part["text"]))
             at = np.flatnonzero(open_windows(words, part["key"].to_numpy(), places, width))
             steps = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + width, minlength=len(words) + 1)[: len(words) + 1]

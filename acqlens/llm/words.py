@@ -21,7 +21,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Texts are worked on in slices of about so many bytes, to stay in the processor's cache and bound memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -74,7 +74,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, stops, np.repeat(np.arange(len(offsets) - 1), np.diff(at)), at)
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about `most` bytes; a longer text comes alone."""
     if not len(batch):
         return
