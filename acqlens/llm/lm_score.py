@@ -29,7 +29,7 @@ COMMON = 1 << 18
 #: Words of the sample from which the model's weights are learnt.
 SAMPLED = 40_000
 #: Distinct words that a task gathers before it passes them on, or remembers the score of.
-HELD = 1 << 20
+HELD = 1 << 18
 #: A context's table has 2 to this power places at most; smaller vocabularies get smaller tables.
 MOST_BITS = 20
 #: Places of a table that travel as one row.
@@ -84,10 +84,10 @@ def fit_model(words: DataFrame, texts: int, distinct: int) -> MixingModel:
         for batch in batches:
             for part in slices(batch, "word", 1 << 20):
                 count_bits(_spelled(part), part["n"].to_numpy(), bits, counts)
-        flat = counts.astype(np.float32).reshape(-1, CHUNK)
+        flat = counts.reshape(-1, CHUNK)
         full = np.flatnonzero(flat.any(axis=1))
         for k in np.array_split(full, max(len(full) // 64, 1)):
-            yield pa.RecordBatch.from_arrays([pa.array(k, pa.int64()), pa.array([flat[i].tobytes() for i in k], pa.binary())], ["chunk", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(k, pa.int64()), pa.array([flat[i].astype(np.float32).tobytes() for i in k], pa.binary())], ["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -103,9 +103,7 @@ def fit_model(words: DataFrame, texts: int, distinct: int) -> MixingModel:
         counts[r["chunk"]] = np.frombuffer(r["counts"], np.float32)
     counts = counts.reshape(len(ORDERS), 2, -1)
     end = Spelled(np.array([CLOSE], np.uint8), np.array([0, 1]))
-    ends = np.zeros(counts.shape)
-    count_bits(end, np.array([texts]), bits, ends)
-    counts += ends.astype(np.float32)
+    count_bits(end, np.array([texts]), bits, counts)
 
     model = MixingModel(counts)
     draw = -F.log((F.pmod(F.xxhash64("hash"), F.lit(1 << 40)) + 1) / float(1 << 40)) / F.col("n")  # the common ones rather
