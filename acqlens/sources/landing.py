@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acqlens.operators import broadcast_if_bounded
 from acqlens.sources.schemas import ACCOUNT_MAP, ACCOUNT_MAP_DDL, FEEDS, FeedSpec
 from acqlens.sources.storage import exists
 from acqlens.sources.tables import Feeds
@@ -24,7 +23,8 @@ def read_landing_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFra
     """All loads of one feed version under ``root``, typed, with lineage."""
     folder = spec.folder(root)
     schema = T._parse_datatype_string(f"{spec.ddl}, {_PARTITIONS}")
-    reader = spark.read.schema(schema).option("basePath", folder).option("mode", "FAILFAST")
+    # Times without an offset are UTC, whatever the session's zone.
+    reader = spark.read.schema(schema).option("basePath", folder).option("mode", "FAILFAST").option("timeZone", "UTC")
     if spec.file_format == "csv":
         df = reader.option("header", True).option("enforceSchema", False).csv(folder)
     else:
@@ -51,17 +51,18 @@ def read_landing(spark: SparkSession, root: str, account_map_path: str) -> Feeds
 
 
 def land_feed(df: DataFrame, target: str) -> None:
-    """Append the loads of ``df`` not yet in ``target``, partitioned by load day.
+    """Append the files of ``df`` not yet in ``target``, partitioned by load day.
 
-    Loads already present (by ``load_epoch``) are skipped, so rerunning or
-    resuming never duplicates a load and earlier loads are never rewritten.
+    A file is known by its load and path.  Files already present are skipped,
+    so rerunning never duplicates one, and a file that arrives late for a
+    landed load is still taken.
     """
     spark = df.sparkSession
     new = df
     if exists(spark, target):
-        seen = spark.read.parquet(target).select(F.col("load_epoch").alias("__seen")).distinct()
-        seen = broadcast_if_bounded(seen, 1_000_000)
-        new = df.join(seen, df["load_epoch"] == seen["__seen"], "left_anti")
+        seen = spark.read.parquet(target).select(F.col("load_epoch").alias("__load"), F.col("data_source").alias("__file")).distinct()
+        same = df["load_epoch"].eqNullSafe(seen["__load"]) & df["data_source"].eqNullSafe(seen["__file"])
+        new = df.join(seen, same, "left_anti")
     # Each task writes its own files per load day; sorting keeps one file open per task.
     new.sortWithinPartitions("load_date").write.mode("append").partitionBy("load_date").parquet(target)
 

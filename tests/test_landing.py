@@ -116,6 +116,37 @@ def test_raw_zone_appends_each_load_once(spark):
     assert summary[("attribution_events", 1775200000)] == 10
 
 
+def test_late_file_of_a_landed_load_is_taken_once(spark):
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rates"
+    first = spark.createDataFrame([(1, "2026-04-01", "a.csv")], "load_epoch long, load_date string, data_source string")
+    late = first.withColumn("data_source", F.lit("b.csv"))
+    for df in (first, first.union(late), first.union(late)):
+        landing.land_feed(df, raw)
+    assert sorted(r.data_source for r in spark.read.parquet(raw).collect()) == ["a.csv", "b.csv"]
+
+
+@pytest.mark.parametrize("feed", ["attribution_events", "billing_transactions"])
+def test_times_without_an_offset_are_utc(spark, feed):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spec = FEEDS[feed]
+    names = [f.name for f in spec.payload_schema.fields]
+    time = next(f.name for f in spec.payload_schema.fields if f.dataType.simpleString() == "timestamp")
+    folder = f"{spec.folder(root)}/load_date=2026-04-01/load_epoch=1"
+    os.makedirs(folder)
+    with open(f"{folder}/part", "w") as fh:
+        if spec.file_format == "csv":
+            fh.write(",".join(names) + "\n" + ",".join("2026-04-01 12:00:00" if n == time else "" for n in names) + "\n")
+        else:
+            fh.write(json.dumps({time: "2026-04-01 12:00:00"}) + "\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = landing.read_landing_feed(spark, root, spec).select(F.unix_timestamp(time)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seconds == 1775044800
+
+
 def test_load_day_cut_prunes_raw_zone_partitions(spark):
     raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landed = landing.land_tables(golden_feeds(spark), raw, register=False)
