@@ -20,8 +20,11 @@ from acqlens.llm.storage import stored
 
 
 def keep_natural(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    The verdicts are written before they are used: a filter right on them would compute each measure many times over.
+    """
+    return stored(quality_rules(docs).select(*docs.columns, "kept")).where("kept").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
