@@ -67,18 +67,22 @@ def land_feed(df: DataFrame, target: str) -> None:
     new.sortWithinPartitions("load_date").write.mode("append").partitionBy("load_date").parquet(target)
 
 
+def land_table(feeds: Feeds, name: str, raw_root: str) -> DataFrame:
+    """Land one feed under ``raw_root/<feed>`` and return the landed table."""
+    columns = [f.name for f in FEEDS[name].schema.fields]
+    target = f"{raw_root.rstrip('/')}/{name}"
+    land_feed(feeds[name].select(*columns), target)
+    return feeds.spark.read.parquet(target).select(*columns)
+
+
 def land_tables(feeds: Feeds, raw_root: str, register: bool = True) -> Feeds:
     """Land every feed under ``raw_root/<feed>`` and return the landed tables.
 
     With ``register`` each landed feed is also queryable as ``raw_<feed>``.
     """
-    spark = feeds.account_channel_map.sparkSession
     landed = {}
-    for name, df in feeds.feeds().items():
-        target = f"{raw_root.rstrip('/')}/{name}"
-        land_feed(df.select(*[f.name for f in FEEDS[name].schema.fields]), target)
-        table = spark.read.parquet(target)
-        landed[name] = table.select(*[f.name for f in FEEDS[name].schema.fields])
+    for name in FEEDS:
+        landed[name] = land_table(feeds, name, raw_root)
         if register:
             landed[name].createOrReplaceTempView(f"raw_{name}")
     landed[ACCOUNT_MAP] = feeds.account_channel_map

@@ -36,7 +36,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one input location, stable across runs."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/acqlens/{job}/{digest}"
 
 
