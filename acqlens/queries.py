@@ -337,38 +337,41 @@ def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
     return landing.load_summary(landed)
 
 
-def _landed(spark: SparkSession, root: str) -> str:
+def _landed(spark: SparkSession, root: str, *names: str) -> str:
+    """The raw zone, with the named feeds landed."""
     raw_root = storage.job_dir(spark, "raw", root)
-    landing.land_tables(Feeds.from_folder(spark, root), raw_root, register=False)
+    feeds = Feeds.from_folder(spark, root)
+    for name in names:
+        landing.land_table(feeds, name, raw_root)
     return raw_root
 
 
 def stream_attribution_events(spark: SparkSession, root: str) -> DataFrame:
-    raw = _landed(spark, root)
+    raw = _landed(spark, root, "attribution_events")
     paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_attribution_events", root))
     return stream_feeds.stream_attribution_events(spark, f"{raw}/attribution_events", paths, DEFAULT)
 
 
 def stream_billing_transactions(spark: SparkSession, root: str) -> DataFrame:
-    raw = _landed(spark, root)
+    raw = _landed(spark, root, "billing_transactions")
     paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_billing_transactions", root))
     return stream_feeds.stream_billing_transactions(spark, f"{raw}/billing_transactions", paths, DEFAULT)
 
 
 def stream_tiktok_spend(spark: SparkSession, root: str) -> DataFrame:
-    raw = _landed(spark, root)
+    raw = _landed(spark, root, "tiktok_spend_hourly")
     paths = stream_feeds.StreamPaths(storage.job_dir(spark, "stream_tiktok_spend", root))
     return stream_feeds.stream_tiktok_spend(spark, f"{raw}/tiktok_spend_hourly", paths, DEFAULT)
 
 
 def merge_meta_restatements(spark: SparkSession, root: str) -> DataFrame:
-    raw = _landed(spark, root)
+    raw = _landed(spark, root, "meta_spend_export")
     paths = stream_feeds.StreamPaths(storage.job_dir(spark, "merge_meta_restatements", root))
     return stream_feeds.merge_meta_restatements(spark, f"{raw}/meta_spend_export", paths)
 
 
 def _attribution_state(spark: SparkSession, root: str) -> attribution.AttributionState:
-    raw = _landed(spark, root)
+    raw = _landed(spark, root, "attribution_events", "billing_transactions")
     state = attribution.AttributionState(storage.job_dir(spark, "attribution_state", root))
     attribution.run_events(spark, f"{raw}/attribution_events", state, DEFAULT)
     attribution.run_billing(spark, f"{raw}/billing_transactions", state, DEFAULT)
@@ -397,7 +400,7 @@ REFRESH_LOOKBACK_DAYS = 3
 def refresh_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
     table = f"{storage.job_dir(spark, 'published_report', root)}/marketing_performance_daily"
-    if not storage.exists(spark, table):
+    if not incremental.is_published(spark, table):
         incremental.publish_report(p, table)
     return incremental.refresh_mart_incremental(p, table, REFRESH_START, REFRESH_END, REFRESH_LOOKBACK_DAYS)
 
