@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,22 +105,21 @@ def skew_safe_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big[a] == small[b]`` with hot keys split across tasks.
 
-    Keys holding at least ``hot_share`` of ``big``'s rows are found with one
-    aggregation; there are at most ``1 / hot_share`` of them, so their list is
-    broadcast.  Rows of hot keys are spread over ``buckets`` salts (by a hash
-    of the ``spread`` columns) and the matching ``small`` rows are repeated
-    once per salt; every other key joins unchanged.  Works for inner, left,
+    Keys holding at least ``hot_share`` of ``big``'s rows are found by an
+    aggregation within the plan; there are at most ``1 / hot_share`` of them,
+    so their list is broadcast.  Rows of hot keys are spread over ``buckets``
+    salts (by a hash of the ``spread`` columns) and the matching ``small`` rows
+    are repeated once per salt; rows with a NULL key, which match nothing, are
+    spread too, and every other key joins unchanged.  Works for inner, left,
     left_semi and left_anti joins, whose result it does not change.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     big_keys = [a for a, _ in on]
-    total = big.count()
-    limit = max(1, math.ceil(total * hot_share))
-    # A key is hot with at least ceil(total * share) rows, so at most 1 / share keys are.
+    counts = big.groupBy(*big_keys).agg(F.count(F.lit(1)).alias("__rows"))
+    # A key is hot with at least this share of all rows, so at most 1 / share keys are.
     hot = (
-        big.groupBy(*big_keys).agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= limit)
+        counts.where(F.col("__rows") >= counts.agg(F.sum("__rows") * F.lit(hot_share)).scalar())
         .select(*[F.col(a).alias(f"__hot_{i}") for i, a in enumerate(big_keys)], F.lit(True).alias("__is_hot"))
     )
     hot = F.broadcast(hot)
@@ -131,9 +131,10 @@ def skew_safe_join(
             cond = term if cond is None else cond & term
         return df.join(hot, cond, "left").drop(*[f"__hot_{i}" for i in range(len(cols))])
 
+    no_key = reduce(or_, [F.col(c).isNull() for c in big_keys])
     spread_cols = [F.col(c) for c in spread] or [F.monotonically_increasing_id()]
     salted_big = flag(big, big_keys).withColumn(
-        SALT, F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*spread_cols), F.lit(buckets))).otherwise(F.lit(0))
+        SALT, F.when(F.col("__is_hot") | no_key, F.pmod(F.xxhash64(*spread_cols), F.lit(buckets))).otherwise(F.lit(0))
     ).drop("__is_hot")
     salted_small = flag(small, [b for _, b in on]).withColumn(
         SALT,
