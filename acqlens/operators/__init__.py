@@ -10,13 +10,12 @@ from acqlens.operators.checks import (
     whole_seconds,
 )
 from acqlens.operators.dedup import keep_earliest, keep_latest, newest_as_of
-from acqlens.operators.joins import bag_difference, broadcast_if_bounded, join_on, reconcile, skew_safe_join
+from acqlens.operators.joins import bag_difference, join_on, reconcile, skew_safe_join
 
 __all__ = [
     "accepted_values",
     "age_micros",
     "bag_difference",
-    "broadcast_if_bounded",
     "freshness_status",
     "keep_earliest",
     "join_on",

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, keyed joins, reconciliation, bag difference."""
+"""Join helpers: keyed joins, reconciliation, bag difference."""
 
 from __future__ import annotations
 
@@ -10,17 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned as is, and the planner (with adaptive execution)
-    chooses a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_on(
     left: DataFrame,
     right: DataFrame,

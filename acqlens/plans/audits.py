@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, Settings
 from acqlens.functions import clean_campaign_id, date_start_utc, from_micros, local_date, round_ratio, utc_date
-from acqlens.operators.rows import one_row
 from acqlens.sources.schemas import FEEDS
 from acqlens.sources.tables import Feeds
 
@@ -28,19 +27,22 @@ def campaign_id_cleaning_profile(raw_events: DataFrame, spend: DataFrame) -> Dat
 
 
 def spend_join_coverage(kept_raw_events: DataFrame, spend: DataFrame) -> DataFrame:
-    """How many paid events reach a spending campaign with and without cleaning."""
+    """How many paid events reach a spending campaign with and without cleaning.
+
+    Events are counted per raw id first, so only the few ids are joined.
+    """
     ids = _spend_ids(spend)
-    ev = kept_raw_events.select(F.col("campaign_id").alias("raw_id"), clean_campaign_id("campaign_id").alias("clean_id"))
-    paid = ev.where(F.col("clean_id").isNotNull())
+    per_id = kept_raw_events.groupBy(F.col("campaign_id").alias("raw_id")).agg(F.count(F.lit(1)).alias("n"))
+    paid = per_id.withColumn("clean_id", clean_campaign_id("raw_id")).where(F.col("clean_id").isNotNull())
     raw_hit = ids.select(F.col("__spend_id").alias("__raw_hit"))
     clean_hit = ids.select(F.col("__spend_id").alias("__clean_hit"))
     flagged = paid.join(raw_hit, paid["raw_id"] == raw_hit["__raw_hit"], "left").join(
         clean_hit, F.col("clean_id") == clean_hit["__clean_hit"], "left"
     )
     agg = flagged.agg(
-        F.count(F.lit(1)).alias("paid_events"),
-        F.count_if(F.col("__raw_hit").isNotNull()).alias("matched_raw"),
-        F.count_if(F.col("__clean_hit").isNotNull()).alias("matched_clean"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("paid_events"),
+        F.coalesce(F.sum(F.when(F.col("__raw_hit").isNotNull(), F.col("n"))), F.lit(0)).alias("matched_raw"),
+        F.coalesce(F.sum(F.when(F.col("__clean_hit").isNotNull(), F.col("n"))), F.lit(0)).alias("matched_clean"),
     )
     return agg.select(
         F.col("paid_events").cast("bigint"), F.col("matched_raw").cast("bigint"), F.col("matched_clean").cast("bigint"),
@@ -48,24 +50,26 @@ def spend_join_coverage(kept_raw_events: DataFrame, spend: DataFrame) -> DataFra
     )
 
 
-def duplicate_event_report(raw_events: DataFrame, clean_events: DataFrame) -> DataFrame:
-    """Exact copies, superseded resends and what deduplication removes."""
-    per_id = raw_events.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("received_at_utc").alias("versions")
-    )
-    raw = per_id.agg(F.sum("n"))
-    ids = per_id.agg(F.count_if(F.col("event_id").isNotNull()))
-    versioned = per_id.agg(F.count_if(F.col("versions") >= 2))
-    distinct_rows = raw_events.distinct().agg(F.count(F.lit(1)))
-    kept = clean_events.agg(F.count(F.lit(1)))
-    out = one_row(
-        {"raw_rows": raw, "distinct_event_ids": ids, "distinct_rows": distinct_rows, "kept": kept, "ids_with_versions": versioned}
-    )
-    return out.select(
-        "raw_rows", "distinct_event_ids", "distinct_rows",
-        (F.col("raw_rows") - F.col("distinct_rows")).alias("exact_copy_rows"),
-        (F.col("raw_rows") - F.col("kept")).alias("superseded_rows"),
-        "ids_with_versions",
+def duplicate_event_report(raw_events: DataFrame) -> DataFrame:
+    """Exact copies, superseded resends and what deduplication removes.
+
+    Deduplication keeps one row per event id (rows without an id count as one event), so distinct rows and ids
+    come from one pass over the feed.
+    """
+    copies = raw_events.groupBy(*raw_events.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_id = copies.groupBy("event_id").agg(
+        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        (F.min("received_at_utc") < F.max("received_at_utc")).alias("has_versions"),
+    )
+    zero = F.lit(0)
+    raw_rows, distinct_rows = F.coalesce(F.sum("rows"), zero), F.coalesce(F.sum("distinct_rows"), zero)
+    return per_id.agg(
+        raw_rows.cast("bigint").alias("raw_rows"),
+        F.count("event_id").alias("distinct_event_ids"),
+        distinct_rows.cast("bigint").alias("distinct_rows"),
+        (raw_rows - distinct_rows).cast("bigint").alias("exact_copy_rows"),
+        (raw_rows - F.count(F.lit(1))).cast("bigint").alias("superseded_rows"),
+        F.count_if("has_versions").alias("ids_with_versions"),
     )
 
 

@@ -13,16 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from acqlens.config import DEFAULT, Settings
-from acqlens.operators import broadcast_if_bounded
 from acqlens.plans import models, prep
 from acqlens.sources.tables import Feeds
 
-# Upper bounds for the two lookups that are broadcast: the account map is
-# kept by hand and exchange rates grow by one row per currency and day
-# (times the number of snapshots when ``by`` is set).
-MAX_BROADCAST_ACCOUNTS = 100_000
-MAX_BROADCAST_RATES = 2_000_000
-
 
 class Pipeline:
     """All models of one build over one set of input tables.
@@ -74,14 +67,9 @@ class Pipeline:
         return prep.billing_transactions_clean(self.feeds.billing_transactions, self.settings, self.by)
 
     # intermediate
-    @cached_property
-    def account_lookup(self) -> DataFrame:
-        return broadcast_if_bounded(self.feeds.account_channel_map, MAX_BROADCAST_ACCOUNTS)
-
     @cached_property
     def tiktok_spend_usd(self) -> DataFrame:
-        rates = broadcast_if_bounded(self.forex_rates_latest, MAX_BROADCAST_RATES)
-        return models.tiktok_spend_usd(self.tiktok_spend_daily_native, rates, self.settings, self.by)
+        return models.tiktok_spend_usd(self.tiktok_spend_daily_native, self.forex_rates_latest, self.settings, self.by)
 
     @cached_property
     def spend_rows(self) -> DataFrame:
@@ -89,7 +77,7 @@ class Pipeline:
 
     @cached_property
     def spend_daily(self) -> DataFrame:
-        return models.spend_daily(self.spend_rows, self.account_lookup, self.by)
+        return models.spend_daily(self.spend_rows, self.feeds.account_channel_map, self.by)
 
     @cached_property
     def campaign_labels(self) -> DataFrame:

@@ -9,7 +9,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT
-from acqlens.plans import audits, build, cohorts, history, incremental, labels, monitoring, quality, replay, reports
+from acqlens.plans import (
+    attribution_reports, audits, build, cohorts, history, incremental, labels, monitoring, quality, replay, reports, spend_control,
+)
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing, storage
 from acqlens.sources.tables import Feeds
@@ -229,8 +231,7 @@ def spend_join_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
-    p = pipeline(spark, root)
-    return audits.duplicate_event_report(p.feeds.attribution_events, p.attribution_events_clean)
+    return audits.duplicate_event_report(pipeline(spark, root).feeds.attribution_events)
 
 
 def spend_restatement_report(spark: SparkSession, root: str) -> DataFrame:
@@ -413,3 +414,34 @@ def cohort_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
 def cohort_ltv_curve(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
     return cohorts.cohort_ltv_curve(p.first_touch, p.billing_transactions_clean)
+
+
+def trial_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return attribution_reports.trial_conversion_funnel(p.attribution_events_clean, p.first_touch)
+
+
+def shared_device_report(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return attribution_reports.shared_device_report(
+        p.attribution_events_clean, p.billing_transactions_clean, p.first_touch, p.events_daily
+    )
+
+
+def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return attribution_reports.attribution_model_comparison(
+        p.attribution_events_clean, p.billing_transactions_clean, p.first_touch
+    )
+
+
+def hourly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    totals = spark.read.parquet(f"{root.rstrip('/')}/platform_hourly_totals.parquet")
+    gate = quality.reconciliation_gate(p.spend_reconciliation, p.settings)
+    return spend_control.hourly_reconciliation(p.tiktok_spend_hourly_latest, p.forex_rates_latest, totals, gate, p.settings)
+
+
+def campaign_spend_pacing(spark: SparkSession, root: str) -> DataFrame:
+    budgets = spark.read.parquet(f"{root.rstrip('/')}/campaign_budgets.parquet")
+    return spend_control.campaign_spend_pacing(pipeline(spark, root).spend_rows, budgets)

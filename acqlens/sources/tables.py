@@ -8,13 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.operators.joins import broadcast_if_bounded, skew_safe_join
+from acqlens.operators.joins import skew_safe_join
 from acqlens.sources.schemas import ACCOUNT_MAP, FEED_NAMES
 
 # Column naming the snapshot (last load day included) a row belongs to.
 SNAPSHOT = "as_of_load_date"
-# Load days are calendar days, so the snapshot list stays small.
-MAX_SNAPSHOTS = 100_000
 
 TABLE_NAMES: tuple[str, ...] = (*FEED_NAMES, ACCOUNT_MAP)
 
@@ -137,7 +135,7 @@ class Feeds:
         feeds; row-level feeds over long histories are better replayed
         incrementally.
         """
-        loads = broadcast_if_bounded(self.load_dates(names), MAX_SNAPSHOTS)
+        loads = self.load_dates(names)
         last = loads.agg(F.max(SNAPSHOT)).first()[0]
         if last is None:
             return self.map_feeds(lambda _, df: df.withColumn(SNAPSHOT, F.lit(None).cast("date")).limit(0))

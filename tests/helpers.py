@@ -10,6 +10,7 @@ from decimal import Decimal
 TABLES = (
     "attribution_events", "billing_transactions", "meta_spend_export", "tiktok_spend_hourly",
     "google_ads_spend", "forex_rates", "platform_daily_totals", "account_channel_map",
+    "platform_hourly_totals", "campaign_budgets",
 )
 
 

@@ -29,3 +29,13 @@ def test_report_order_matches(spark, duck, sf001):
     got = [tuple(r) for r in queries.marketing_performance_daily(spark, sf001).select("date", "channel", "campaign_id").collect()]
     keys = [(r[0], r[1], r[3]) for r in duck.execute(reference_sql("marketing_performance_daily")).fetchall()]
     assert got == keys
+
+
+def test_no_job_runs_while_planning(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning only")
+    queries.marketing_performance_daily(spark, sf001)
+    queries.conversions_before_install(spark, sf001)
+    # Opening a parquet table may read one footer; nothing else runs.
+    stages = [s for j in tracker.getJobIdsForGroup("planning") for s in tracker.getJobInfo(j).stageIds]
+    assert all(tracker.getStageInfo(s).numTasks == 1 and "parquet" in tracker.getStageInfo(s).name for s in stages)
