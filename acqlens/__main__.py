@@ -1,12 +1,13 @@
 """Run one named job from the command line.
 
-    spark-submit -m acqlens marketing_performance_daily /data/marketing --out /data/out/report
+    PYTHONPATH=. spark-submit acqlens/__main__.py marketing_performance_daily /data/marketing --out /data/out/report
     python -m acqlens --list
 
 The input folder holds one ``<table>.parquet`` per input table.  Without
 ``--out`` the first rows are shown; with it the result is written as
 parquet to a new folder.  Session settings come from spark-submit or the
-environment, as for any Spark application.
+environment, as for any Spark application; spark.acqlens.reportTimezone sets
+the report time zone of batch jobs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def jobs() -> dict[str, object]:
     """Every named job: public functions of ``acqlens.queries`` taking (spark, root)."""
     out = {}
     for name, fn in inspect.getmembers(queries, inspect.isfunction):
-        if fn.__module__ != queries.__name__ or name.startswith("_") or name == "pipeline":
+        if fn.__module__ != queries.__name__ or name.startswith("_") or name in ("pipeline", "session_settings"):
             continue
         out[name] = fn
     return out

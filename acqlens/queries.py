@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acqlens.config import DEFAULT
+from acqlens.config import DEFAULT, Settings
 from acqlens.plans import (
     attribution_reports, audits, build, cohorts, history, incremental, labels, monitoring, quality, replay, reports, spend_control,
 )
@@ -19,8 +19,16 @@ from acqlens.streaming import attribution
 from acqlens.streaming import feeds as stream_feeds
 
 
+def session_settings(spark: SparkSession) -> Settings:
+    """The settings of batch jobs; the session's spark.acqlens.reportTimezone replaces the default report zone.
+
+    Streams keep the default zone, because their state holds local times of earlier runs.
+    """
+    return Settings(report_timezone=spark.conf.get("spark.acqlens.reportTimezone", DEFAULT.report_timezone))
+
+
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
-    return Pipeline(Feeds.from_folder(spark, root), DEFAULT)
+    return Pipeline(Feeds.from_folder(spark, root), session_settings(spark))
 
 
 # Prep models
@@ -327,7 +335,7 @@ def metric_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marketing_mart(spark: SparkSession, root: str) -> DataFrame:
-    return build.build_marketing_mart(Feeds.from_folder(spark, root), DEFAULT).report
+    return build.build_marketing_mart(Feeds.from_folder(spark, root), session_settings(spark)).report
 
 
 # Landing and incremental jobs.  Written tables live under the session's
