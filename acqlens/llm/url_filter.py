@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acqlens.llm.storage import stored
+from acqlens.llm.words import mixed
 
 BLOCK, ALLOW = "block", "allow"
 #: Bits of a filter for each of its keys, and the bits that a key sets.
@@ -65,12 +66,14 @@ def rule_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
     )
 
 
-def _places(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The bits that each key sets in a filter of so many, a power of two."""
-    step = (keys >> np.uint64(32)) | np.uint64(1)
-    return (keys[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(
-        65 - bits.bit_length()
-    )
+def _places(keys: np.ndarray, bits: int, level: int) -> np.ndarray:
+    """The bits that each key sets in a level's filter of so many, a power of two.
+
+    Each level hashes the whole key anew, so that keys that are alike in one filter differ in the next.
+    """
+    start = mixed(keys ^ mixed(np.array([level + 1], np.uint64)))
+    step = mixed(start ^ np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    return (start[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) >> np.uint64(65 - bits.bit_length())
 
 
 class Cascade:
@@ -81,7 +84,7 @@ class Cascade:
 
     def passes(self, level: int, keys: np.ndarray) -> np.ndarray:
         words = self.levels[level]
-        at = _places(keys, 64 * len(words))
+        at = _places(keys, 64 * len(words), level)
         return ((words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1)).all(axis=1)
 
     def listed(self, keys: np.ndarray) -> np.ndarray:
@@ -93,13 +96,13 @@ class Cascade:
         return out
 
 
-def _filter_of(keys: DataFrame, count: int) -> np.ndarray:
-    """A filter of the table's keys; its words are put together in Spark."""
+def _filter_of(keys: DataFrame, count: int, level: int) -> np.ndarray:
+    """A level's filter of the table's keys; its words are put together in Spark."""
     bits = 1 << max(BITS_PER_KEY * count - 1, 64).bit_length()
 
     def places(batches):
         for k in batches:
-            at = _places(k["key"].to_numpy().view(np.uint64), bits).ravel()
+            at = _places(k["key"].to_numpy().view(np.uint64), bits, level).ravel()
             yield pd.DataFrame({"word": (at >> np.uint64(6)).view(np.int64), "bit": (np.uint64(1) << (at & np.uint64(63))).view(np.int64)})
 
     words = keys.mapInPandas(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
@@ -117,12 +120,13 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     while count := inside.count():
         if count > MOST_KEYS:
             raise ValueError(f"{count} listed keys occur in the corpus; a filter in every task can hold {MOST_KEYS}")
-        levels.append(_filter_of(inside, count))
-        last = Cascade(levels[-1:])
+        level = len(levels)
+        levels.append(_filter_of(inside, count, level))
+        last = Cascade([np.zeros(0, np.uint64)] * level + levels[-1:])
 
-        def passing(batches, last=last):
+        def passing(batches, last=last, level=level):
             for k in batches:
-                yield k[last.passes(0, k["key"].to_numpy().view(np.uint64))]
+                yield k[last.passes(level, k["key"].to_numpy().view(np.uint64))]
 
         inside, others = stored(others.mapInPandas(passing, "key long")), inside
     return Cascade(levels)

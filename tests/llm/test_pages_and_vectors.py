@@ -33,6 +33,21 @@ def test_url_verdicts(spark):
     assert url_filter.judged(pages.limit(0), *lists).count() == 0
 
 
+def test_cascade_ends_where_keys_share_their_upper_half(spark, monkeypatch):
+    built, build = [], url_filter._filter_of
+
+    def counted(*args):
+        built.append(args)
+        assert len(built) < 12, "the same keys pass every level"
+        return build(*args)
+
+    monkeypatch.setattr(url_filter, "_filter_of", counted)
+    keys = [(k << 32) + low for k in range(1, 40) for low in (1, 2)]
+    tables = [spark.createDataFrame([(k,) for k in some], "key long") for some in (keys, keys[::2])]
+    cascade = url_filter.build_cascade(*tables)
+    assert cascade.listed(np.array(keys, np.uint64)).tolist() == [True, False] * 39
+
+
 def test_top_products(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(400, 8)).round(1)
