@@ -71,18 +71,24 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Parts of the web that crawls leave out, and the exceptions.
 BLOCKED, ALLOWED = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
+#: Words that mark a host as spam where they stand alone in it, between hyphens, dots or digits.
+SPAM_WORDS = (
+    "bets", "betting", "casino", "casinos", "escorts", "gambling", "jackpot", "payday", "pills", "poker", "porn", "spam",
+    "viagra", "xxx",
+)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to keep each page by its address: by the longest fitting rule, else by the list of crawl loops.
+    """Whether to keep each page by its address: the longest fitting rule decides.
 
-    The list holds the addresses that the crawl fetched again and again: those
-    of more than one page, the query string aside.
+    Besides the fixed rules, every host of the crawl with a spam word in its name is blocked.
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    host, path = url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url"))
-    again = pages.groupBy(url_filter.whole_key(host, path).alias("key")).count().where("count > 1 and key != '='").select("key")
-    block = again.union(spark.createDataFrame([(r,) for r in BLOCKED], "key string"))
+    hosts = pages.select(url_filter.host_of(F.col("url")).alias("host")).distinct()
+    spam = hosts.where(F.col("host").rlike(f"(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])"))
+    # An address that ends with its host has no path for a rule to fit, so it is listed whole.
+    spam = spam.select(F.explode(F.array(F.concat("host", F.lit("/")), url_filter.whole_key(F.col("host"), F.lit("")))).alias("key"))
+    block = spam.union(spark.createDataFrame([(r,) for r in BLOCKED], "key string"))
     allow = spark.createDataFrame([(r,) for r in ALLOWED], "key string")
     return url_filter.judged(pages, block, allow).select("page_id", "host", "path", "rule", "verdict")
 

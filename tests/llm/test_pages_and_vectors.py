@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from acqlens.llm import url_filter, vector_search
+from acqlens.llm import queries, url_filter, vector_search
 
 
 def test_url_verdicts(spark):
@@ -48,6 +48,23 @@ def test_cascade_ends_where_keys_share_their_upper_half(spark, monkeypatch):
     assert cascade.listed(np.array(keys, np.uint64)).tolist() == [True, False] * 39
 
 
+def test_spam_hosts_are_blocked_and_pages_of_one_address_kept(spark, tmp_path):
+    # Made-up addresses.
+    want = {
+        "http://m.casino-win.example.com/en/1": "block",
+        "http://Cheap-Pills.example.org": "block",
+        "http://free-bets.example.org/fr/2?page=2": "block",
+        "http://news.example.com/en/3?page=1": "allow",
+        "http://news.example.com/en/3?page=2": "allow",
+        "http://alphabets.example.com/casino/": "allow",
+        "http://news.example.net/fr/4": "block",
+        "http://news.example.net/en/4": "allow",
+    }
+    spark.createDataFrame([*enumerate(want)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: r["verdict"] for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_top_products(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(400, 8)).round(1)
