@@ -1,15 +1,13 @@
-"""A language model that predicts words bit by bit, mixing the predictions of several hashed contexts.
-
-A word is spelled in bytes and closed by a space; a text is closed by a space
-where a word would begin.  For each of the eight bits of a byte, every context
-(the last few bytes, or all of the word so far) has counted in the training
-words how often a 1 and a 0 followed; the counts lie in a table under the
-context's hash.  Their log odds are added up with weights of the gate that the
-bit belongs to, and a last table maps the result to what was seen in practice.
-Counts come from all training words.  Weights and the last table are learnt
-online from a bounded sample of them, each word without its own share of the
-counts, and then stay fixed, so that a text's score doesn't depend on what
-was scored before it.
+"""A language model that predicts texts bit by bit, mixing the predictions of several contexts.
+
+A text is its words in sequence, each closed by a space, and one more space at
+the end.  For each of the eight bits of a byte, every context (the last bytes
+of the word, or all of the word so far) has counted in the training texts how often a 1 and a 0 followed.
+The log odds of these counts are added up with weights of the gate that the bit
+belongs to, and a last table maps the result to what was seen in practice.
+Weights and the last table are learnt online from texts without their own share
+of the counts, and then stay fixed, so that a text's score doesn't depend on
+what was scored before it.
 """
 
 from __future__ import annotations
@@ -18,123 +16,115 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from acqlens.llm.words import byte_values, mixed, span_hashes
+from acqlens.llm.words import Words, byte_values, mixed, span_hashes
 
-#: Bytes before the current one that each context looks at; the last takes in the whole word so far.
-ORDERS = (0, 1, 2, 3, 4, 1 << 30)
+#: Bytes of the word before the current one that a context looks at; the last takes in the whole word so far.
+IN_WORD = (0, 1, 2, 3, 4, 1 << 30)
+CONTEXTS = len(IN_WORD)
 #: Weight sets: by the byte's place in its word, up to the last, and by how many contexts have been seen.
-PLACES, SEEN = 6, len(ORDERS) + 1
+PLACES, SEEN = 6, CONTEXTS + 1
 #: Steps of the refining table, from log odds of -8 to 8.
 STEPS = 33
 PRIOR = 0.4
 CLOSE = 0x20
+#: Log odds travel as whole numbers of this fraction.
+FRACTION = 8
 
 
 @dataclass
-class Spelled:
-    """Words spelled one after the other with a closing space each; word k is data[first[k]:first[k + 1]]."""
+class Sequence:
+    """Texts one after the other; each byte's text, the keys of its contexts (context, byte) and its place in its word."""
 
     data: np.ndarray
-    first: np.ndarray
+    text: np.ndarray
+    keys: np.ndarray
+    place: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Spelled:
+    def of(cls, words: Words) -> Sequence:
+        """A key is a hash of the context with the byte that follows in its last eight bits."""
+        ends_at = words.first[1:]  # a text's end is a word without letters
+        starts, ends = np.insert(words.starts, ends_at, 0), np.insert(words.ends, ends_at, 0)
+        text = np.insert(words.text, ends_at, np.arange(len(ends_at)))
         sizes = ends - starts + 1
         first = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(first[-1]) - np.repeat(first[:-1] - starts, sizes)
-        out = np.append(data, CLOSE)[np.minimum(at, len(data))].astype(np.uint8)
-        out[first[1:] - 1] = CLOSE
-        return cls(out, first)
-
-    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each order's context for each byte, and each byte's place in its word."""
-        begins = np.repeat(self.first[:-1], np.diff(self.first))
-        at, values = np.arange(len(self.data)), byte_values(self.data)
-        spans = [span_hashes(values, np.maximum(begins, at - n), at) for n in ORDERS]
-        return np.stack([mixed(h + np.uint64(i + 1)) for i, h in enumerate(spans)]), at - begins
-
-
-def slots(contexts: np.ndarray, node: np.ndarray, bits: int) -> np.ndarray:
-    """The place in each context's table for the bits of the byte so far."""
-    spread = (contexts ^ (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    return (spread >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def count_bits(words: Spelled, times: np.ndarray, bits: int, counts: np.ndarray) -> None:
-    """Adds what follows each context to counts[order, bit, slot]; times: how often each word occurs."""
-    contexts, _ = words.contexts()
-    weight = np.repeat(times.astype(np.float64), np.diff(words.first))
-    node = np.ones(len(words.data), np.int64)
-    for shift in range(7, -1, -1):
-        bit = (words.data >> shift) & 1
-        at = slots(contexts, node, bits) + (bit.astype(np.int64) << bits)
-        for order in range(len(ORDERS)):
-            np.add.at(counts[order].reshape(-1), at[order], weight)
-        node = 2 * node + bit
+        data = np.append(words.data, CLOSE)[np.minimum(at, len(words.data))].astype(np.uint8)
+        data[first[1:] - 1] = CLOSE
+
+        word, at, values = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(data)), byte_values(data)
+        begins = first[:-1][word]
+        froms = [np.maximum(begins, at - n) for n in IN_WORD]
+        keys = np.stack([mixed(span_hashes(values, f, at) + np.uint64(i + 1)) for i, f in enumerate(froms)])
+        return cls(data, text[word], (keys & ~np.uint64(255)) | data, at - begins)
+
+
+def log_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the counts say for each bit of each key's byte, against the other value: with all of them, then without one of its own.
+
+    keys: sorted and distinct, with all keys of each context.
+    """
+    out = np.empty((len(keys), 2, 8), np.int8)
+    along = []
+    for shift in range(8, -1, -1):
+        node = keys >> np.uint64(shift)
+        group = np.cumsum(np.append(False, node[1:] != node[:-1])[: len(node)])
+        along.append(np.bincount(group, counts)[group])
+    for bit in range(8):
+        same, other = along[bit + 1], along[bit] - along[bit + 1]
+        for k in range(2):
+            odds = np.log((np.maximum(same - k, 0) + PRIOR) / (other + PRIOR))
+            out[:, k, bit] = np.clip(np.rint(odds * FRACTION), -127, 127)
+    return out
 
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + PRIOR) / (zeros + PRIOR))
-
-
 class MixingModel:
-    """Log odds by context, weights by gate and the refining table."""
-
-    def __init__(self, counts: np.ndarray):
-        self.bits = counts.shape[2].bit_length() - 1
-        self.odds = log_odds(counts[:, 0], counts[:, 1]).astype(np.float32)
-        self.weights = np.full((PLACES * SEEN, len(ORDERS)), 0.3)
-        self.refined = np.tile(squash(np.linspace(-8, 8, STEPS)), (PLACES * SEEN, 1))
-
-    def _gate(self, place: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        return np.minimum(place, PLACES - 1) * SEEN + (odds != 0).sum(axis=0)
-
-    def _mixed(self, gate: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of a 1, and their step in the refining table."""
+    """Weights by gate and the refining table."""
+
+    def __init__(self, values: np.ndarray | None = None):
+        gates = PLACES * SEEN
+        self.weights = np.full((gates, CONTEXTS), 0.3)
+        self.refined = np.tile(squash(np.linspace(-8, 8, STEPS)), (gates, 1))
+        if values is not None:
+            self.weights, self.refined = values[: self.weights.size].reshape(gates, -1), values[self.weights.size :].reshape(gates, -1)
+
+    def values(self) -> np.ndarray:
+        return np.concatenate([self.weights.ravel(), self.refined.ravel()])
+
+    def _mixed(self, place: np.ndarray, said: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each context's log odds of a 1, the gate, the mixed log odds, and their step in the refining table."""
+        odds = said * np.where(bit == 1, 1 / FRACTION, -1 / FRACTION)
+        gate = np.minimum(place, PLACES - 1) * SEEN + (said != 0).sum(axis=0)
         x = np.clip(np.einsum("ij,ji->i", self.weights[gate], odds), -7.99, 7.99)
-        return x, np.rint((x + 8) * (STEPS - 1) / 16).astype(np.int64)
-
-    def learn(self, words: Spelled, counts: np.ndarray, group: int = 512, rate: float = 0.02) -> None:
-        """One online pass; the words must be among those counted."""
-        for k in range(0, len(words.first) - 1, group):
-            first = words.first[k : k + group + 1]
-            part = Spelled(words.data[first[0] : first[-1]], first - first[0])
-            contexts, place = part.contexts()
-            node = np.ones(len(part.data), np.int64)
-            for shift in range(7, -1, -1):
-                bit = ((part.data >> shift) & 1).astype(np.int64)
-                at = slots(contexts, node, self.bits)
-                both = np.stack([counts[i][:, at[i]] for i in range(len(ORDERS))])
-                both[:, bit, np.arange(len(bit))] = np.maximum(both[:, bit, np.arange(len(bit))] - 1, 0)  # not its own
-                odds = log_odds(both[:, 0], both[:, 1])
-                gate = self._gate(place, odds)
-                x, step = self._mixed(gate, odds)
+        return odds, gate, x, np.rint((x + 8) * (STEPS - 1) / 16).astype(np.int64)
+
+    def learn(self, data: np.ndarray, place: np.ndarray, said: np.ndarray, group: int = 4096, rate: float = 0.02) -> None:
+        """One online pass; said[context, byte, bit] comes from log_odds, without the texts' own share."""
+        for k in range(0, len(data), group):
+            part = slice(k, k + group)
+            for i in range(8):
+                bit = ((data[part] >> (7 - i)) & 1).astype(np.int64)
+                odds, gate, x, step = self._mixed(place[part], said[:, part, i], bit)
                 off = bit - squash(x)
                 seen = np.maximum(np.bincount(gate, minlength=len(self.weights)), 1)
-                for i in range(len(ORDERS)):
-                    self.weights[:, i] += rate * np.bincount(gate, off * odds[i], len(self.weights)) / np.sqrt(seen)
+                for c in range(CONTEXTS):
+                    self.weights[:, c] += rate * np.bincount(gate, off * odds[c], len(self.weights)) / np.sqrt(seen)
                 cell = gate * STEPS + step
                 hits = np.bincount(cell, minlength=self.refined.size)
                 ones = np.bincount(cell, bit, self.refined.size)
                 flat = self.refined.reshape(-1)
                 flat += (ones - hits * flat) / (hits + 50)
-                node = 2 * node + bit
-
-    def log10(self, words: Spelled) -> np.ndarray:
-        """The logarithm of each word's probability."""
-        contexts, place = words.contexts()
-        node, total = np.ones(len(words.data), np.int64), np.zeros(len(words.data))
-        for shift in range(7, -1, -1):
-            bit = (words.data >> shift) & 1
-            at = slots(contexts, node, self.bits)
-            odds = np.stack([self.odds[i, at[i]] for i in range(len(ORDERS))])
-            gate = self._gate(place, odds)
-            x, step = self._mixed(gate, odds)
+
+    def log10(self, data: np.ndarray, place: np.ndarray, said: np.ndarray) -> np.ndarray:
+        """The logarithm of each byte's probability."""
+        total = np.zeros(len(data))
+        for i in range(8):
+            bit = (data >> (7 - i)) & 1
+            _, gate, x, step = self._mixed(place, said[:, :, i], bit)
             one = np.clip((squash(x) + self.refined[gate, step]) / 2, 1e-5, 1 - 1e-5)
             total += np.log10(np.where(bit == 1, one, 1 - one))
-            node = 2 * node + bit
-        return np.add.reduceat(total, words.first[:-1]) if len(words.first) > 1 else np.zeros(0)
+        return total

@@ -8,12 +8,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from acqlens.llm import lm_score, mixing, pieces, quality_classifier, repeats, secrets, simhash
+from acqlens.llm.context_mixing import Sequence, log_odds
 from acqlens.llm.quality_rules import quality_rules
+from acqlens.llm.words import find_words, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, id long"  # the last two clash with result columns
@@ -193,3 +196,27 @@ def test_language_scores(docs, rows, nothing):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ws), sum(w in counts for w in ws), n)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
     assert lm_score.lm_scores(nothing, F.lit(True)).count() == 0
+
+
+def test_every_context_keeps_its_own_counts():
+    """Against counts in a dictionary, for more words than any fixed table of contexts would tell apart."""
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(20_000)]
+    data, offsets = text_bytes(pa.array([" ".join(words)]))
+    found = Sequence.of(find_words(data, offsets))
+    keys, at, counts = np.unique(found.keys, return_inverse=True, return_counts=True)
+    odds, spelled = log_odds(keys, counts)[at.reshape(found.keys.shape)], found.data.tobytes()
+    after = {}
+    for k in range(0, len(spelled) - 1, 8):
+        for n in range(8):
+            after.setdefault(spelled[k : k + n], Counter())[spelled[k + n]] += 1
+    for k in range(0, 4000, 8):
+        for n in range(8):
+            here, byte = after[spelled[k : k + n]], spelled[k + n]
+            if n == 0:
+                continue  # the text's end counts there too
+            for bit in range(8):
+                above = sum(c for b, c in here.items() if b >> (8 - bit) == byte >> (8 - bit))
+                same = sum(c for b, c in here.items() if b >> (7 - bit) == byte >> (7 - bit))
+                want = np.log((same + 0.4) / (above - same + 0.4))
+                assert abs(odds[5, k + n, 0, bit] / 8 - want) <= 0.0626
