@@ -2,7 +2,8 @@
 
 A text is its words in sequence, each closed by a space, and one more space at
 the end.  For each of the eight bits of a byte, every context (the last bytes
-of the word, or all of the word so far) has counted in the training texts how often a 1 and a 0 followed.
+of the word, of the running text, or the word so far with the one or two words
+before it) has counted in the training texts how often a 1 and a 0 followed.
 The log odds of these counts are added up with weights of the gate that the bit
 belongs to, and a last table maps the result to what was seen in practice.
 Weights and the last table are learnt online from texts without their own share
@@ -20,7 +21,9 @@ from acqlens.llm.words import Words, byte_values, mixed, span_hashes
 
 #: Bytes of the word before the current one that a context looks at; the last takes in the whole word so far.
 IN_WORD = (0, 1, 2, 3, 4, 1 << 30)
-CONTEXTS = len(IN_WORD)
+#: Bytes of the running text that a context looks at, and the words before the current one that contexts add to it.
+RUNNING, WORDS_BEFORE = 6, (1, 2)
+CONTEXTS = len(IN_WORD) + 1 + len(WORDS_BEFORE)
 #: Weight sets: by the byte's place in its word, up to the last, and by how many contexts have been seen.
 PLACES, SEEN = 6, CONTEXTS + 1
 #: Steps of the refining table, from log odds of -8 to 8.
@@ -53,8 +56,11 @@ class Sequence:
         data[first[1:] - 1] = CLOSE
 
         word, at, values = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(data)), byte_values(data)
+        opening = np.searchsorted(text, text)  # the first word of each word's text
         begins = first[:-1][word]
         froms = [np.maximum(begins, at - n) for n in IN_WORD]
+        froms.append(np.maximum(first[opening][word], at - RUNNING))
+        froms += [first[np.maximum(np.arange(len(sizes)) - n, opening)][word] for n in WORDS_BEFORE]
         keys = np.stack([mixed(span_hashes(values, f, at) + np.uint64(i + 1)) for i, f in enumerate(froms)])
         return cls(data, text[word], (keys & ~np.uint64(255)) | data, at - begins)
 

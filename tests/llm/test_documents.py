@@ -198,6 +198,16 @@ def test_language_scores(docs, rows, nothing):
     assert lm_score.lm_scores(nothing, F.lit(True)).count() == 0
 
 
+def test_language_scores_follow_the_order_of_words(spark):
+    draw = random.Random(8)
+    told = [" ".join(f"{a} {a}{b} {b}" for a, b in (draw.choice(["ab", "cd", "ef"]) for _ in range(40))) for _ in range(60)]
+    mixed_up = [" ".join(draw.sample(t.split(), 120)) for t in told[:20]]
+    docs = spark.createDataFrame([*enumerate(told + mixed_up)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lm_score.lm_scores(docs, F.col("doc_id").between(20, 59)).collect()}
+    assert all(got[i]["base_score"] == pytest.approx(got[60 + i]["base_score"]) for i in range(20))
+    assert all(got[i]["score"] > got[60 + i]["score"] + 10 for i in range(20))
+
+
 def test_every_context_keeps_its_own_counts():
     """Against counts in a dictionary, for more words than any fixed table of contexts would tell apart."""
     draw = random.Random(9)
