@@ -122,9 +122,7 @@ def _said(found: Sequence, odds: pa.Table, own: np.ndarray) -> np.ndarray:
 
 
 def fit_model(texts: DataFrame, odds: DataFrame) -> MixingModel:
-    """The model that the first part with training texts teaches."""
-    first = texts.where("trained").agg(F.min("part")).first()[0]
-    texts, odds = texts.where(F.col("part") == first), odds.where(F.col("part") == first)
+    """The mean of the models that each part of the training texts teaches, by their bytes."""
 
     def learn(texts: pa.Table, odds: pa.Table) -> pa.Table:
         texts, model = texts.sort_by("row"), MixingModel()

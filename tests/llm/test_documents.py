@@ -230,3 +230,12 @@ def test_every_context_keeps_its_own_counts():
                 same = sum(c for b, c in here.items() if b >> (7 - bit) == byte >> (7 - bit))
                 want = np.log((same + 0.4) / (above - same + 0.4))
                 assert abs(odds[5, k + n, 0, bit] / 8 - want) <= 0.0626
+
+
+def test_all_training_texts_shape_the_weights(spark):
+    rows = [(part, part, text, True) for part, text in enumerate([PROSE * 3, "one two three four " * 9, "日本語 " * 70])]
+    texts = spark.createDataFrame(rows, "part long, row long, text string, trained boolean")
+    odds = lm_score.context_odds(texts, 1000)
+    parts = [lm_score.fit_model(texts.where(F.col("part") == k), odds.where(F.col("part") == k)).values() for k in range(3)]
+    sizes = [len(" ".join(t.split()).encode()) + 2 for _, _, t, _ in rows]
+    assert lm_score.fit_model(texts, odds).values() == pytest.approx(np.average(parts, axis=0, weights=sizes))
