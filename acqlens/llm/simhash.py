@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,10 +134,8 @@ def _links_of_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterato
         yield from linked(*(np.concatenate(c) for c in zip(*held, strict=True)))
 
 
-def near_duplicates(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", *, shingle: int = 3, max_bits: int = 3
-) -> DataFrame:
-    """(id, fingerprint, component_id) of each row: the smallest id reachable over links of max_bits or fewer bits.
+def _components(docs: DataFrame, id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """(id, print, component_id, first) of each row: its component's smallest id, and that id's smallest fingerprint there.
 
     Equal fingerprints are one entry of the tables, so copies don't multiply.
     """
@@ -166,9 +165,16 @@ def near_duplicates(
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "least", F.coalesce("root", "print").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(rooted.join(named, "root").select("print", "component_id"))
-    return own.join(named, "print").select(
+    firsts = rooted.where("least is not null").groupBy("root").agg(F.min(F.struct("least", "print")).alias("first"))
+    named = rooted.join(firsts, "root", "left").select("print", F.col("first.least").alias("component_id"), F.col("first.print").alias("first"))
+    return own.join(stored(named), "print").select("id", "print", "component_id", "first")
+
+
+def near_duplicates(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", *, shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """(id, fingerprint, component_id) of each row: the smallest id reachable over links of max_bits or fewer bits."""
+    return _components(docs, id, text, shingle, max_bits).select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -176,8 +182,22 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", *, shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """docs with one row of each component, that of the smallest id; rows without an id stay."""
-    found = near_duplicates(docs, id, text, shingle=shingle, max_bits=max_bits)
-    dropped = found.where(F.col(id) != F.col("component_id")).select(id).distinct()
-    named = docs.where(F.col(id).isNotNull()).join(dropped, id, "left_anti").dropDuplicates([id])
+    """docs with one row of each component, that of the smallest id and fingerprint; rows without an id stay.
+
+    Different texts under one id are told apart by their fingerprints, which only such rows need again.
+    """
+
+    @F.pandas_udf("long")
+    def print_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(fingerprints(pa.array(texts, pa.string()), shingle).view(np.int64))
+
+    found = _components(docs, id, text, shingle, max_bits).where("id is not null")
+    stays = (F.col("id") == F.col("component_id")) & (F.col("print") == F.col("first"))
+    ids = found.groupBy(F.col("id").alias(id)).agg(
+        (F.min("print") != F.max("print")).alias("_several"), F.collect_set(F.when(stays, F.col("print"))).alias("_prints")
+    )
+    named = docs.join(ids.where(F.size("_prints") > 0), id)
+    again = print_of(F.when(F.col("_several"), F.col(text).cast("string")))
+    named = named.withColumn("_again", again).withColumn("_print", F.when(F.col("_several"), F.col("_again")).otherwise(F.get("_prints", F.lit(0))))
+    named = named.where(F.array_contains("_prints", F.col("_print"))).dropDuplicates([id, "_print"])
     return named.select(docs.columns).union(docs.where(F.col(id).isNull()))

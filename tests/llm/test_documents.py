@@ -239,3 +239,10 @@ def test_all_training_texts_shape_the_weights(spark):
     parts = [lm_score.fit_model(texts.where(F.col("part") == k), odds.where(F.col("part") == k)).values() for k in range(3)]
     sizes = [len(" ".join(t.split()).encode()) + 2 for _, _, t, _ in rows]
     assert lm_score.fit_model(texts, odds).values() == pytest.approx(np.average(parts, axis=0, weights=sizes))
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    other = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(1, PROSE), (2, PROSE), (2, other), (3, other), (4, "quite another text"), (4, "日本語 " * 9), (4, "quite another text")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], rows[2], rows[4], rows[5]})
