@@ -21,6 +21,7 @@ def _data_dir() -> str:
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .appName("acqlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

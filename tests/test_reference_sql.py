@@ -1,27 +1,41 @@
 """Every model that has DuckDB reference SQL returns the same rows on Spark."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from acqlens import queries
 from acqlens.plans.sql import available, reference_sql
 from tests.helpers import bag_diff, same_bag
 
+#: Small tables leave most cores idle while a query is planned, so several run at once.
+AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def results(spark, sf001, odd_dir):
+    """(columns, rows) of every model over both folders, by (name, folder)."""
+
+    def run(name, folder):
+        df = getattr(queries, name)(spark, folder)
+        return df.columns, df.collect()
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        yield {(name, folder): pool.submit(run, name, folder) for folder in (sf001, odd_dir) for name in available()}
+
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(name, spark, duck, sf001):
-    df = getattr(queries, name)(spark, sf001)
+def test_matches_reference_sql(name, results, duck, sf001):
+    columns, got = results[name, sf001].result()
     expected = duck.execute(reference_sql(name)).fetchall()
-    columns = [d[0] for d in duck.description]
-    assert df.columns == columns
-    got = df.collect()
+    assert columns == [d[0] for d in duck.description]
     assert same_bag(got, expected), bag_diff(got, expected)
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql_on_odd_rows(name, spark, duck_odd, odd_dir):
-    df = getattr(queries, name)(spark, odd_dir)
+def test_matches_reference_sql_on_odd_rows(name, results, duck_odd, odd_dir):
+    _, got = results[name, odd_dir].result()
     expected = duck_odd.execute(reference_sql(name)).fetchall()
-    got = df.collect()
     assert same_bag(got, expected), bag_diff(got, expected)
 
 
