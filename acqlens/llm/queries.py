@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.llm import lm_score, mixing, pieces, quality_classifier, repeats, secrets, simhash, url_filter, vector_search
+from acqlens.llm import (
+    exact_dedup, hard_negatives, lexical_search, lm_score, mixing, pieces, quality_classifier, repeats, secrets, simhash, url_filter,
+    vector_search,
+)
 from acqlens.llm.quality_rules import quality_rules as rules
 
 
@@ -121,3 +124,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 35-word windows found elsewhere too, and a digest of the others."""
     found = repeats.without_repeats(_table(spark, folder, "documents"), width=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the one that stays of those with the same text, white space aside."""
+    found = exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share the most telling terms with each benchmark item."""
+    found = lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector: rows of another label within 30 to 90 percent of a positive's score.
+
+    Every seventh row's label is moved on by one first, which puts rows of another label close to the anchors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", label.alias("label"), vector_search.whole_numbers(F.col("embedding")).alias("vector")
+    )
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
