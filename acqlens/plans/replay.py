@@ -30,7 +30,7 @@ from acqlens.plans import prep, spend_history
 from acqlens.sources.tables import SNAPSHOT, Feeds
 
 CUT = "__cut"
-MEASURES = ("installs", "trials", "purchases", "net_revenue")
+COUNTS = ("installs", "trials", "purchases")
 _INTERVAL = ("valid_from", "valid_until")
 
 
@@ -94,10 +94,11 @@ def _key_of(ft: Column) -> Column:
     return F.coalesce(ft["campaign_id"], F.lit(ORGANIC_KEY))
 
 
-def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Signed changes of (installs, trials, purchases, net revenue) per (load day, date, campaign key)."""
+def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame, revenue: dict[str, Column]) -> DataFrame:
+    """Signed changes of installs, trials, purchases and the revenue measures per (load day, date, campaign key)."""
     zero = F.lit(0).cast("bigint")
-    zero_money = F.lit(0).cast(MONEY)
+    no_money = {m: F.lit(0).cast(MONEY) for m in revenue}
+    sums = ("trials", "purchases", *revenue)
 
     # Installs: one per user while a first touch exists, on its local day.
     by_user = Window.partitionBy("user_id").orderBy(CUT)
@@ -107,7 +108,7 @@ def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame) ->
         segments.where(F.col("__next").isNotNull()).select(
             F.col("__next").alias(CUT), day.alias("date"), _key_of(F.col("ft")).alias("campaign_key"), F.lit(-1).cast("bigint").alias("installs")
         )
-    ).select(CUT, "date", "campaign_key", "installs", zero.alias("trials"), zero.alias("purchases"), zero_money.alias("net_revenue"))
+    ).withColumns({"trials": zero, "purchases": zero, **no_money})
 
     # Conversions and revenue per (user, report day, load day), signed.
     conv = events.where(F.col("event_type").isin("trial_start", "purchase") & F.col("user_id").isNotNull())
@@ -116,93 +117,96 @@ def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame) ->
         {
             "trials": F.when(F.col("event_type") == "trial_start", 1).otherwise(0).cast("bigint"),
             "purchases": F.when(F.col("event_type") == "purchase", 1).otherwise(0).cast("bigint"),
-            "net_revenue": zero_money,
+            **no_money,
         },
         [F.col("user_id"), F.to_date("event_at_local").alias("day")],
     )
     bill = billing.where(F.col("user_id").isNotNull())
     bill_d = _signed(
         bill,
-        {"trials": zero, "purchases": zero, "net_revenue": F.col("amount_usd")},
+        {"trials": zero, "purchases": zero, **revenue},
         [F.col("user_id"), F.to_date("created_at_local").alias("day")],
     )
-    deltas = conv_d.unionByName(bill_d).groupBy("user_id", "day", CUT).agg(
-        F.sum("trials").alias("d_trials"), F.sum("purchases").alias("d_purchases"), F.sum("net_revenue").alias("d_net")
-    )
+    deltas = conv_d.unionByName(bill_d).groupBy("user_id", "day", CUT).agg(*[F.sum(m).alias(m) for m in sums])
 
     # Each (user, day) timeline: its deltas plus every first-touch change of the user.
     user_days = deltas.select(F.col("user_id").alias("__ud_user"), "day").distinct()
     changes = timeline.join(user_days, timeline["user_id"] == user_days["__ud_user"], "inner").select(
         "user_id", "day", CUT, F.struct(F.lit(True).alias("known"), F.col("ft").alias("ft")).alias("state"),
-        F.lit(0).cast("bigint").alias("d_trials"), F.lit(0).cast("bigint").alias("d_purchases"), zero_money.alias("d_net"),
+        *[F.lit(0).cast(deltas.schema[m].dataType).alias(m) for m in sums],
     )
     rows = deltas.withColumn("state", F.lit(None).cast(changes.schema["state"].dataType)).unionByName(changes)
     per_cut = rows.groupBy("user_id", "day", CUT).agg(
-        F.sum("d_trials").alias("d_trials"), F.sum("d_purchases").alias("d_purchases"), F.sum("d_net").alias("d_net"),
-        F.max("state").alias("state"),
+        *[F.sum(m).alias(m) for m in sums], F.max("state").alias("state"),
     )
     w = Window.partitionBy("user_id", "day").orderBy(CUT)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = per_cut.select(
         "day", CUT,
-        F.sum("d_trials").over(upto).alias("trials"),
-        F.sum("d_purchases").over(upto).alias("purchases"),
-        F.sum("d_net").over(upto).alias("net_revenue"),
+        *[F.sum(m).over(upto).alias(m) for m in sums],
         F.last("state", ignorenulls=True).over(upto).alias("state"),
         F.lead(CUT).over(w).alias("__next"),
     ).where(F.col("state.ft").isNotNull())
     key = _key_of(F.col("state.ft"))
     credited = states.select(
         CUT, F.col("day").alias("date"), key.alias("campaign_key"), zero.alias("installs"),
-        "trials", "purchases", F.col("net_revenue").cast(MONEY).alias("net_revenue"),
+        "trials", "purchases", *[F.col(m).cast(MONEY).alias(m) for m in revenue],
     ).unionByName(
         states.where(F.col("__next").isNotNull()).select(
             F.col("__next").alias(CUT), F.col("day").alias("date"), key.alias("campaign_key"), zero.alias("installs"),
             (-F.col("trials")).alias("trials"), (-F.col("purchases")).alias("purchases"),
-            (-F.col("net_revenue")).cast(MONEY).alias("net_revenue"),
+            *[(-F.col(m)).cast(MONEY).alias(m) for m in revenue],
         )
     )
     return installs.unionByName(credited).groupBy(CUT, "date", "campaign_key").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
+        *[F.sum(m).alias(m) for m in (*COUNTS, *revenue)]
     )
 
 
-def replay_loads_daily(feeds: Feeds, settings: Settings) -> DataFrame:
-    """Totals of the daily report as rebuilt after each load day of any feed."""
-    snapshots = feeds.load_dates()
+def report_deltas(feeds: Feeds, settings: Settings, revenue: dict[str, Column]) -> DataFrame:
+    """Signed changes of the report's measures per (load day, date, campaign key), several rows a group.
+
+    ``revenue`` maps measures to what one transaction adds to them.  The
+    key is NULL for spend without a campaign.
+    """
+    measures = (*COUNTS, *revenue)
     events = _event_versions(feeds, settings)
     billing = _billing_versions(feeds, settings)
-    facts = _fact_deltas(events, billing, first_touch_timeline(events))
-    spend = spend_history.labelled_deltas(spend_history.spend_row_deltas(feeds, settings), feeds.account_channel_map)
+    facts = _fact_deltas(events, billing, first_touch_timeline(events), revenue)
+    spend = spend_history.labelled_deltas(spend_history.spend_row_deltas(feeds, settings), feeds.account_channel_map).select(
+        CUT, F.col("spend_date").alias("date"), F.col("campaign_id").alias("campaign_key"), "spend", "rows"
+    )
 
     # Report rows repeat a campaign-day's facts once per extra spend row: follow
     # facts and spend-row counts per (date, campaign) and add facts x (rows - 1).
     keys = ["date", "campaign_key"]
-    zero_facts = {m: F.lit(0).cast(facts.schema[m].dataType) for m in MEASURES}
-    counts = spend.where(F.col("campaign_id").isNotNull()).select(
-        CUT, F.col("spend_date").alias("date"), F.col("campaign_id").alias("campaign_key"),
-        *[v.alias(m) for m, v in zero_facts.items()], F.col("rows").alias("spend_rows"),
+    no_facts = {m: F.lit(0).cast(facts.schema[m].dataType) for m in measures}
+    counts = spend.where(F.col("campaign_key").isNotNull()).select(
+        CUT, *keys, *[v.alias(m) for m, v in no_facts.items()], F.col("rows").alias("spend_rows")
     )
     timeline = spend_history.running(
-        facts.withColumn("spend_rows", F.lit(0).cast("bigint")).unionByName(counts), keys, [*MEASURES, "spend_rows"]
+        facts.withColumn("spend_rows", F.lit(0).cast("bigint")).unionByName(counts), keys, [*measures, "spend_rows"]
     )
     extra = F.greatest(F.col("spend_rows") - F.lit(1), F.lit(0))
-    fan_out = spend_history.steps(
-        spend_history.with_next(timeline, keys), keys, {m: F.col(m) * extra for m in MEASURES}
-    )
+    fan_out = spend_history.steps(spend_history.with_next(timeline, keys), keys, {m: F.col(m) * extra for m in measures})
 
-    zero_money = F.lit(0).cast(MONEY)
-    changes = (
-        facts.select(CUT, *MEASURES, zero_money.alias("spend_usd"))
-        .unionByName(fan_out.select(CUT, *MEASURES, zero_money.alias("spend_usd")))
-        .unionByName(spend.select(CUT, *[v.alias(m) for m, v in zero_facts.items()], F.col("spend").alias("spend_usd")))
-        .groupBy(F.col(CUT).alias("__c"))
-        .agg(*[F.sum(m).alias(m) for m in (*MEASURES, "spend_usd")])
+    no_spend = F.lit(0).cast(MONEY).alias("spend_usd")
+    return (
+        facts.select(CUT, *keys, *measures, no_spend)
+        .unionByName(fan_out.select(CUT, *keys, *measures, no_spend))
+        .unionByName(spend.select(CUT, *keys, *[v.alias(m) for m, v in no_facts.items()], F.col("spend").alias("spend_usd")))
     )
+
+
+def replay_loads_daily(feeds: Feeds, settings: Settings) -> DataFrame:
+    """Totals of the daily report as rebuilt after each load day of any feed."""
+    snapshots = feeds.load_dates()
+    measures = (*COUNTS, "net_revenue", "spend_usd")
+    changes = report_deltas(feeds, settings, {"net_revenue": F.col("amount_usd")}).groupBy(F.col(CUT).alias("__c")).agg(*[F.sum(m).alias(m) for m in measures])
     # One row per load day (a small, calendar-bounded table) with running totals.
     upto = Window.orderBy(SNAPSHOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = snapshots.join(changes, snapshots[SNAPSHOT] == changes["__c"], "left").select(
-        SNAPSHOT, *[F.sum(F.coalesce(m, F.lit(0))).over(upto).alias(m) for m in (*MEASURES, "spend_usd")]
+        SNAPSHOT, *[F.sum(F.coalesce(m, F.lit(0))).over(upto).alias(m) for m in measures]
     )
     return totals.select(
         SNAPSHOT,

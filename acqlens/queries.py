@@ -4,13 +4,15 @@ returns the result as a lazy DataFrame."""
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT, Settings
 from acqlens.plans import (
-    attribution_reports, audits, build, cohorts, history, incremental, labels, monitoring, quality, replay, reports, spend_control,
+    attribution_reports, audits, build, cohorts, history, incremental, labels, lookback, monitoring, pseudonyms, quality, replay, reports,
+    spend_control, user_value,
 )
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing, storage
@@ -27,8 +29,19 @@ def session_settings(spark: SparkSession) -> Settings:
     return Settings(report_timezone=spark.conf.get("spark.acqlens.reportTimezone", DEFAULT.report_timezone))
 
 
+def input_feeds(spark: SparkSession, root: str) -> Feeds:
+    """The tables under root, or its landing files where spark.acqlens.accountMap names the lookup's CSV file.
+
+    Landing files are taken into the raw zone first, each once.
+    """
+    lookup = spark.conf.get("spark.acqlens.accountMap", None)
+    if not lookup:
+        return Feeds.from_folder(spark, root)
+    return landing.land_tables(landing.read_landing(spark, root, lookup), storage.job_dir(spark, "raw", root), register=False)
+
+
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
-    return Pipeline(Feeds.from_folder(spark, root), session_settings(spark))
+    return Pipeline(input_feeds(spark, root), session_settings(spark))
 
 
 # Prep models
@@ -290,9 +303,9 @@ def replay_loads_daily(spark: SparkSession, root: str) -> DataFrame:
 DIFF_CUTOFF = date(2026, 5, 10)
 
 
-def mart_data_diff(spark: SparkSession, root: str) -> DataFrame:
+def mart_data_diff(spark: SparkSession, root: str, cutoff: date = DIFF_CUTOFF) -> DataFrame:
     p = pipeline(spark, root)
-    return history.mart_data_diff(p.feeds, p.settings, DIFF_CUTOFF)
+    return history.mart_data_diff(p.feeds, p.settings, cutoff)
 
 
 # Calendar over which daily freshness is tracked.
@@ -300,8 +313,10 @@ FRESHNESS_FIRST_DAY = date(2026, 2, 16)
 FRESHNESS_LAST_DAY = date(2026, 5, 18)
 
 
-def freshness_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.freshness_history(pipeline(spark, root).feeds, FRESHNESS_FIRST_DAY, FRESHNESS_LAST_DAY)
+def freshness_history(
+    spark: SparkSession, root: str, first_day: date = FRESHNESS_FIRST_DAY, last_day: date = FRESHNESS_LAST_DAY
+) -> DataFrame:
+    return history.freshness_history(pipeline(spark, root).feeds, first_day, last_day)
 
 
 # Labels over time
@@ -335,7 +350,7 @@ def metric_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marketing_mart(spark: SparkSession, root: str) -> DataFrame:
-    return build.build_marketing_mart(Feeds.from_folder(spark, root), session_settings(spark)).report
+    return build.build_marketing_mart(input_feeds(spark, root), session_settings(spark)).report
 
 
 # Landing and incremental jobs.  Written tables live under the session's
@@ -406,12 +421,14 @@ REFRESH_END = date(2026, 5, 17)
 REFRESH_LOOKBACK_DAYS = 3
 
 
-def refresh_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_mart_incremental(
+    spark: SparkSession, root: str, start: date = REFRESH_START, end: date = REFRESH_END, lookback_days: int = REFRESH_LOOKBACK_DAYS
+) -> DataFrame:
     p = pipeline(spark, root)
     table = f"{storage.job_dir(spark, 'published_report', root)}/marketing_performance_daily"
     if not incremental.is_published(spark, table):
         incremental.publish_report(p, table)
-    return incremental.refresh_mart_incremental(p, table, REFRESH_START, REFRESH_END, REFRESH_LOOKBACK_DAYS)
+    return incremental.refresh_mart_incremental(p, table, start, end, lookback_days)
 
 
 def cohort_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -453,3 +470,20 @@ def hourly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def campaign_spend_pacing(spark: SparkSession, root: str) -> DataFrame:
     budgets = spark.read.parquet(f"{root.rstrip('/')}/campaign_budgets.parquet")
     return spend_control.campaign_spend_pacing(pipeline(spark, root).spend_rows, budgets)
+
+
+def lookback_window_sizing(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return lookback.lookback_window_sizing(p.feeds, p.settings)
+
+
+def predict_user_value(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return user_value.predict_user_value(p.first_touch, p.attribution_events_clean, p.billing_transactions_clean)
+
+
+def pseudonymise_users(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Publish events and transactions under user tokens; the key defaults to the environment variable ACQLENS_USER_KEY."""
+    secret = (key or os.environ.get("ACQLENS_USER_KEY", "")).encode()
+    target = storage.job_dir(spark, "pseudonymised", root)
+    return pseudonyms.token_index(*pseudonyms.publish_pseudonymised(pipeline(spark, root), secret, target))

@@ -18,6 +18,16 @@ from acqlens.sources.tables import Feeds
 
 _PARTITIONS = "load_date DATE, load_epoch BIGINT"
 
+#: Values keep their quotes, line breaks and outer white space; an empty field is NULL, a quoted empty one is an empty text.
+_CSV = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+#: What the reader puts in place of an empty field before it looks for NULLs; no text holds it.
+_NO_VALUE = {"nullValue": "\0"}
+#: A landing file that Spark wrote is a folder ``file=<name>`` around its only part.
+_WRITTEN_FILE = r"/file=([^/]+)/part-[^/]*$"
+
 
 def read_landing_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     """All loads of one feed version under ``root``, typed, with lineage."""
@@ -26,17 +36,48 @@ def read_landing_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFra
     # Times without an offset are UTC, whatever the session's zone.
     reader = spark.read.schema(schema).option("basePath", folder).option("mode", "FAILFAST").option("timeZone", "UTC")
     if spec.file_format == "csv":
-        df = reader.option("header", True).option("enforceSchema", False).csv(folder)
+        df = reader.options(**_CSV, **_NO_VALUE).option("enforceSchema", False).csv(folder)
     else:
         df = reader.json(folder)
-    return df.withColumn("data_source", F.col("_metadata.file_path"))
+    path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), _WRITTEN_FILE, "/$1")
+    return df.withColumn("data_source", path).select(*[f.name for f in spec.schema.fields])
+
+
+def write_landing_feed(df: DataFrame, root: str, spec: FeedSpec) -> None:
+    """Write a feed's rows as landing files, one per load and ``data_source``, without its landing columns.
+
+    Times are written as UTC to the microsecond.
+    """
+    payload = [f.name for f in spec.payload_schema.fields]
+    name = F.substring_index("data_source", "/", -1)
+    files = df.select(*payload, "load_date", "load_epoch", name.alias("file"))
+    # One task holds all rows of a file, so the file has one part.  With their number given, small partitions stay
+    # apart and the files, which can be many, are written and committed side by side.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = files.repartition(tasks, "load_epoch", "file").sortWithinPartitions("load_date", "load_epoch", "file").write.partitionBy(
+        "load_date", "load_epoch", "file"
+    )
+    writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").option("timeZone", "UTC").option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if spec.file_format == "csv":
+        writer.options(**_CSV).csv(spec.folder(root))
+    else:
+        writer.json(spec.folder(root))
+
+
+def write_landing(feeds: Feeds, root: str) -> str:
+    """Write every feed as landing files and the lookup as a CSV; returns the lookup's path, for ``read_landing``."""
+    for name, df in feeds.feeds().items():
+        write_landing_feed(df, root, FEEDS[name])
+    lookup = f"{root.rstrip('/')}/{ACCOUNT_MAP}.csv"
+    feeds.account_channel_map.select("account_id", "channel", "platform").write.options(**_CSV).csv(lookup)
+    return lookup
 
 
 def read_account_map(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept account lookup (CSV with a header), typed."""
     return (
         spark.read.schema(ACCOUNT_MAP_DDL)
-        .option("header", True)
+        .options(**_CSV, **_NO_VALUE)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
@@ -63,8 +104,8 @@ def land_feed(df: DataFrame, target: str) -> None:
         seen = spark.read.parquet(target).select(F.col("load_epoch").alias("__load"), F.col("data_source").alias("__file")).distinct()
         same = df["load_epoch"].eqNullSafe(seen["__load"]) & df["data_source"].eqNullSafe(seen["__file"])
         new = df.join(seen, same, "left_anti")
-    # Each task writes its own files per load day; sorting keeps one file open per task.
-    new.sortWithinPartitions("load_date").write.mode("append").partitionBy("load_date").parquet(target)
+    # Landing files can be many and small: gather each load day's rows into files of a good size, splitting large days.
+    new.hint("rebalance", "load_date").sortWithinPartitions("load_date").write.mode("append").partitionBy("load_date").parquet(target)
 
 
 def land_table(feeds: Feeds, name: str, raw_root: str) -> DataFrame:

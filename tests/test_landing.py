@@ -1,8 +1,10 @@
 """Landing-zone readers and the raw zone, on load folders written by the test."""
 
+import datetime as dt
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing
 from acqlens.sources.schemas import FEEDS
 from tests.golden import EXPECTED_REPORT, ROWS, golden_feeds
-from tests.helpers import norm
+from tests.helpers import bag_diff, norm, same_bag
 
 
 def _csv_value(v):
@@ -154,3 +156,29 @@ def test_load_day_cut_prunes_raw_zone_partitions(spark):
     plan = cut._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(load_date" in plan and "<= 2026-04-03" in plan
     assert cut.count() == 1
+
+
+def test_written_files_are_read_back_without_loss(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    odd = [None, "", " ", "  a\t", 'say "x", y', "two\nlines", "cr\r\nlf", ",", '"', "\\", "\\\"", "é\u00a0", "1.0", "null"]
+    time = dt.datetime(2026, 3, 8, 7, 30, 0, 123456, tzinfo=dt.timezone.utc)
+    for feed in ("attribution_events", "billing_transactions", "meta_spend_export", "google_ads_spend"):
+        spec = FEEDS[feed]
+
+        def value(kind, text):
+            plain = {"date": dt.date(2026, 3, 8), "timestamp": time, "decimal(22,9)": Decimal("-12.345678901"), "bigint": 2**60}
+            if kind.typeName() == "struct":
+                return tuple(value(f.dataType, text) for f in kind.fields)
+            return plain.get(kind.simpleString(), text)
+
+        rows = [
+            (*[value(f.dataType, t) for f in spec.payload_schema.fields], dt.date(2026, 3, 9), 7 + i % 2, f"in/{feed}-00{i % 3}.x")
+            for i, t in enumerate(odd) if t is not None or feed != "meta_spend_export"
+        ]
+        df = spark.createDataFrame(rows, spec.schema)
+        landing.write_landing_feed(df, root, spec)
+        back = landing.read_landing_feed(spark, root, spec)
+        assert back.columns == df.columns
+        name = F.substring_index("data_source", "/", -1)
+        got, want = (t.withColumn("data_source", name).collect() for t in (back, df))
+        assert same_bag(got, want), bag_diff(got, want)
