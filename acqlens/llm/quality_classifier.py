@@ -6,7 +6,7 @@ weights.  Training reads labelled texts one after the other and keeps two
 numbers for each weight, so it needs the same memory for any number of texts.
 
 Defined results: null texts and texts without words have no features and score
-by the intercept alone.
+by the intercept alone.  Without any labelled text every score is 0.5.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def fit(labelled: DataFrame, docs: DataFrame, id: str = "doc_id", text: str = "t
         yield pa.RecordBatch.from_arrays([pa.array([leader.weights().astype(np.float32).tobytes()])], ["weights"])
 
     one = sample.repartition(1).sortWithinPartitions("_draw", "_id").mapInArrow(learn, "weights binary").first()
-    return np.frombuffer(one["weights"], np.float32)
+    return np.frombuffer(one["weights"], np.float32) if one else np.zeros((1 << WEIGHT_BITS) + 1, np.float32)
 
 
 def scored(docs: DataFrame, weights: np.ndarray, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -84,13 +84,12 @@ SPAM_WORDS = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page by its address: the longest fitting rule decides.
 
-    Besides the fixed rules, every host of the crawl with a spam word in its name is blocked.
+    Where no rule fits, every host of the crawl with a spam word in its name is blocked.
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
     hosts = pages.select(url_filter.host_of(F.col("url")).alias("host")).distinct()
     spam = hosts.where(F.col("host").rlike(f"(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])"))
-    # An address that ends with its host has no path for a rule to fit, so it is listed whole.
-    spam = spam.select(F.explode(F.array(F.concat("host", F.lit("/")), url_filter.whole_key(F.col("host"), F.lit("")))).alias("key"))
+    spam = spam.select(url_filter.host_key(F.col("host")).alias("key"))
     block = spam.union(spark.createDataFrame([(r,) for r in BLOCKED], "key string"))
     allow = spark.createDataFrame([(r,) for r in ALLOWED], "key string")
     return url_filter.judged(pages, block, allow).select("page_id", "host", "path", "rule", "verdict")

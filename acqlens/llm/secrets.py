@@ -39,11 +39,12 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 def labelled_samples(docs: DataFrame, id: str = "doc_id", text: str = "text", *, texts: int = 2000, strings: int = 20_000) -> DataFrame:
-    """(string, random): long words of `texts` texts drawn by their ids' hash, and `strings` random strings.
+    """(string, random): long words of about `texts` texts drawn by their ids' hash, and `strings` random strings.
 
     The random strings are digests written in hexadecimal, base 64 and capitals with digits.
     """
-    drawn = docs.select(F.col(text).alias("text"), F.xxhash64(id).alias("draw")).orderBy("draw").limit(texts)
+    # Each row is drawn on its own, so no task has to see the texts of the others.
+    drawn = docs.where(F.pmod(F.xxhash64(id), F.lit(max(docs.count(), 1))) < texts).select(F.col(text).alias("text"))
     word = F.explode(F.filter(words_of(F.col("text")), lambda w: w.rlike(r"^[A-Za-z+/_=-]{8,}$")))
     digest = F.sha2(F.col("id").cast("string"), 256)
     capitals = F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""))
@@ -88,8 +89,8 @@ def find_spans(text: str, score: np.ndarray | None, threshold: float) -> list[tu
     if score is not None and (more := list(_CANDIDATE.finditer(text))):
         ratios = likelihood_ratios([m[0] for m in more], score)
         new = [m for m, r in zip(more, ratios, strict=True) if r > threshold]
-        known = sorted(found)
-        found += [(m.start(), 3, m.end()) for m in new if not any(a < m.end() and b > m.start() for a, _, b in known)]
+        known = sorted(found)  # a string that reaches beyond a known span is a longer secret
+        found += [(m.start(), 3, m.end()) for m in new if not any(a <= m.start() and b >= m.end() for a, _, b in known)]
     return [(KINDS[k], a, b) for a, k, b in sorted(found)]
 
 

@@ -48,6 +48,11 @@ def whole_key(host: Column, path: Column) -> Column:
     return F.concat(F.lit("="), host, path)
 
 
+def host_key(host: Column) -> Column:
+    """The key of a whole host, listed apart from the rules."""
+    return F.concat(F.lit("@"), host)
+
+
 def rule_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
     """All rules of at most so many host labels and path folders that would fit, the longest first."""
     names, steps = F.split(host, r"\."), F.split(path, "/")
@@ -133,11 +138,11 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
 
 
 def judged(pages: DataFrame, block: DataFrame, allow: DataFrame, url: str = "url") -> DataFrame:
-    """pages with host, path, rule and verdict; block and allow have a column key of rules or whole addresses.
+    """pages with host, path, rule and verdict; block and allow have a column key of rules, whole addresses or hosts.
 
-    A whole address decides only where no rule fits; its rule is null.
+    A listed address or host decides only where no rule fits, the address first; the rule is then null.
     """
-    rules = block.union(allow).where("key not like '=%'")
+    rules = block.union(allow).where("left(key, 1) not in ('=', '@')")
     host, path = F.substring_index("key", "/", 1), F.expr("substr(key, instr(key, '/'))")
     depth = rules.agg(
         F.max(F.size(F.split(host, r"\."))).alias("labels"), F.max(F.size(F.split(path, "/")) - 2).alias("folders")
@@ -146,7 +151,7 @@ def judged(pages: DataFrame, block: DataFrame, allow: DataFrame, url: str = "url
     kept = kept.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     keys = F.concat(
         rule_keys(F.col("host"), F.col("path"), depth["labels"] or 1, depth["folders"] or 0),
-        F.array(whole_key(F.col("host"), F.col("path"))),
+        F.array(whole_key(F.col("host"), F.col("path")), host_key(F.col("host"))),
     )
     universe = stored(kept.select(F.explode(keys).alias("key")).distinct().select(F.xxhash64("key").alias("key")))
     cascades = [build_cascade(universe, keys.select(F.xxhash64("key").alias("key"))) for keys in (block, allow)]
@@ -166,7 +171,7 @@ def judged(pages: DataFrame, block: DataFrame, allow: DataFrame, url: str = "url
     first = F.get(hits, F.lit(0))
     return out.withColumns(
         {
-            "rule": F.when(~first["key"].startswith("="), first["key"]),
+            "rule": F.when(~F.left(first["key"], F.lit(1)).isin("=", "@"), first["key"]),
             "verdict": F.coalesce(first["says"], F.lit(ALLOW)),
         }
     ).drop("_keys", "_says")

@@ -246,3 +246,21 @@ def test_different_texts_under_one_id_both_stay(spark):
     rows = [(1, PROSE), (2, PROSE), (2, other), (3, other), (4, "quite another text"), (4, "日本語 " * 9), (4, "quite another text")]
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept)) == sorted({rows[0], rows[2], rows[4], rows[5]})
+
+
+def test_quality_scores_without_labels_or_documents(docs, nothing, rows):
+    labels = docs.select("doc_id", F.lit(1).alias("label"))
+    for labelled, some in ((labels.limit(0), docs), (labels, nothing)):
+        weights = quality_classifier.fit(labelled, some)
+        assert {r["score"] for r in quality_classifier.scored(docs, weights).collect()} == {0.5}
+    assert quality_classifier.scored(nothing, weights).count() == 0
+
+
+def test_longer_strings_around_known_secrets(spark):
+    # Made-up keys.
+    text = "see 0123456789abcdef0123Xq7Zk9PwLm2RtYv8 and token = 0123456789abcdef0123 end"
+    score = np.ones((secrets.SYMBOLS, secrets.SYMBOLS)) * 2
+    found = secrets.find_spans(text, score, 1.0)
+    assert found == [("hex", 4, 24), ("random", 4, 40), ("assign", 45, 73), ("hex", 53, 73)]
+    clean = spark.createDataFrame([(text,)], "text string").select(secrets.redacted(F.col("text"), score)).first()[0]
+    assert clean == "see [secret] and [secret] end"

@@ -53,16 +53,20 @@ def test_spam_hosts_are_blocked_and_pages_of_one_address_kept(spark, tmp_path):
     want = {
         "http://m.casino-win.example.com/en/1": "block",
         "http://Cheap-Pills.example.org": "block",
-        "http://free-bets.example.org/fr/2?page=2": "block",
+        "http://free-bets.example.org/en/2?page=2": "block",
+        "http://free-bets.example.org/fr/2?page=2": "allow",
         "http://news.example.com/en/3?page=1": "allow",
         "http://news.example.com/en/3?page=2": "allow",
         "http://alphabets.example.com/casino/": "allow",
         "http://news.example.net/fr/4": "block",
         "http://news.example.net/en/4": "allow",
+        "http://casino.example.net/en/5": "allow",
+        "http://casino.example.net/fr/5": "block",
     }
     spark.createDataFrame([*enumerate(want)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
-    got = {r["page_id"]: r["verdict"] for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
-    assert got == dict(enumerate(want.values()))
+    rows = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == dict(enumerate(want.values()))
+    assert {r["rule"] for r in rows} == {None, "net/", "example.net/en/", "org/fr/"}
 
 
 def test_top_products(spark):
