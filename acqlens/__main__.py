@@ -6,7 +6,7 @@
 The input folder holds one ``<table>.parquet`` per input table.  Without
 ``--out`` the first rows are shown; with it the result is written as
 parquet to a new folder.  ``--set`` gives a job's own parameters, dates as
-YYYY-MM-DD:
+YYYY-MM-DD and times as YYYY-MM-DDTHH:MM:SS+00:00:
 
     python -m acqlens refresh_mart_incremental /data/marketing --set start=2026-05-11 --set end=2026-05-17
 
@@ -22,7 +22,7 @@ import argparse
 import inspect
 import sys
 
-from datetime import date
+from datetime import date, datetime
 
 from acqlens import queries
 
@@ -46,7 +46,7 @@ def parameters(job, given: list[str]) -> dict[str, object]:
         if name not in known:
             raise ValueError(f"unknown parameter {name!r}; known: {', '.join(known) or 'none'}")
         kind = type(known[name])
-        out[name] = date.fromisoformat(value) if kind is date else int(value) if kind is int else value
+        out[name] = kind.fromisoformat(value) if kind in (date, datetime) else int(value) if kind is int else value
     return out
 
 

@@ -5,14 +5,14 @@ returns the result as a lazy DataFrame."""
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acqlens.config import DEFAULT, Settings
 from acqlens.plans import (
-    attribution_reports, audits, build, cohorts, history, incremental, labels, lookback, monitoring, pseudonyms, quality, replay, reports,
-    spend_control, user_value,
+    attribution_reports, audits, build, cohorts, history, incremental, labels, lookback, monitoring, partial_build, pseudonyms, quality,
+    refund_forecast, renewals, replay, report_lineage as lineage, reports, rolling_buyers as buyers, spend_control, user_value,
 )
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources import landing, storage
@@ -487,3 +487,33 @@ def pseudonymise_users(spark: SparkSession, root: str, key: str | None = None) -
     secret = (key or os.environ.get("ACQLENS_USER_KEY", "")).encode()
     target = storage.job_dir(spark, "pseudonymised", root)
     return pseudonyms.token_index(*pseudonyms.publish_pseudonymised(pipeline(spark, root), secret, target))
+
+
+def rolling_buyers(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    daily = buyers.daily_buyers(p.attribution_events_clean, p.first_touch)
+    return buyers.rolling_buyers(buyers.store_daily_buyers(daily, storage.job_dir(spark, "daily_buyers", root)))
+
+
+def renewal_retention(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root)
+    return renewals.renewal_retention(p.billing_transactions_clean, p.first_touch)
+
+
+def report_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.report_lineage(pipeline(spark, root))
+
+
+# The last day whose loads the refund forecast knows, and the time at which the partial build stops waiting.
+FORECAST_AS_OF = date(2026, 5, 17)
+BUILD_DEADLINE = datetime(2026, 5, 12, 5, 30, tzinfo=timezone.utc)
+
+
+def forecast_pending_refunds(spark: SparkSession, root: str, as_of: date = FORECAST_AS_OF) -> DataFrame:
+    feeds = input_feeds(spark, root)
+    return refund_forecast.forecast_pending_refunds(feeds.billing_transactions, session_settings(spark), as_of)
+
+
+def build_partial_mart(spark: SparkSession, root: str, deadline: datetime = BUILD_DEADLINE) -> DataFrame:
+    table = storage.job_dir(spark, "partial_report", root)
+    return partial_build.build_partial_mart(input_feeds(spark, root), deadline, table, session_settings(spark))
