@@ -19,6 +19,7 @@ from acqlens.sources import landing, storage
 from acqlens.sources.tables import Feeds
 from acqlens.streaming import attribution
 from acqlens.streaming import feeds as stream_feeds
+from acqlens.streaming import report as stream_report
 
 
 def session_settings(spark: SparkSession) -> Settings:
@@ -517,3 +518,9 @@ def forecast_pending_refunds(spark: SparkSession, root: str, as_of: date = FOREC
 def build_partial_mart(spark: SparkSession, root: str, deadline: datetime = BUILD_DEADLINE) -> DataFrame:
     table = storage.job_dir(spark, "partial_report", root)
     return partial_build.build_partial_mart(input_feeds(spark, root), deadline, table, session_settings(spark))
+
+
+def stream_marketing_mart(spark: SparkSession, root: str) -> DataFrame:
+    raw = _landed(spark, root, *stream_report.FEEDS)
+    state = storage.job_dir(spark, "stream_report", root)
+    return stream_report.update_report(spark, raw, state, input_feeds(spark, root).account_channel_map, DEFAULT)
