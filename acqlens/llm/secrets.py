@@ -29,8 +29,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: What the models judge: unbroken strings of the characters that keys are written in.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: What the models judge: unbroken strings of the characters that keys are written in.  Those of 12 to 19
+#: characters must hold letters and digits, or long words in capitals and card numbers would look like keys.
+_CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z0-9+/_=-]{20,}"
+    r"|(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,19}(?![A-Za-z0-9+/_=-]))"
+)
+#: A string under LONG characters says little about its source: its log ratios must add up to SURE thresholds.
+LONG, SURE = 20, 32
 
 #: Characters are modelled as bytes up to 127; 0 stands for the start of a string.
 SYMBOLS = 128
@@ -81,14 +87,20 @@ def likelihood_ratios(strings: list[str], score: np.ndarray) -> np.ndarray:
     return np.add.reduceat(score[before, codes], starts) / sizes
 
 
+def look_random(strings: list[str], score: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each string is likelier random than ordinary: by its mean log ratio, short ones by a higher one."""
+    sizes = np.array([len(s) for s in strings])
+    return likelihood_ratios(strings, score) > threshold * np.where(sizes < LONG, SURE / sizes, 1)
+
+
 def find_spans(text: str, score: np.ndarray | None, threshold: float) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in characters, by start, then kind."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if score is not None and (more := list(_CANDIDATE.finditer(text))):
-        ratios = likelihood_ratios([m[0] for m in more], score)
-        new = [m for m, r in zip(more, ratios, strict=True) if r > threshold]
+        random = look_random([m[0] for m in more], score, threshold)
+        new = [m for m, r in zip(more, random, strict=True) if r]
         known = sorted(found)  # a string that reaches beyond a known span is a longer secret
         found += [(m.start(), 3, m.end()) for m in new if not any(a <= m.start() and b >= m.end() for a, _, b in known)]
     return [(KINDS[k], a, b) for a, k, b in sorted(found)]

@@ -264,3 +264,13 @@ def test_longer_strings_around_known_secrets(spark):
     assert found == [("hex", 4, 24), ("random", 4, 40), ("assign", 45, 73), ("hex", 53, 73)]
     clean = spark.createDataFrame([(text,)], "text string").select(secrets.redacted(F.col("text"), score)).first()[0]
     assert clean == "see [secret] and [secret] end"
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("k7Qz2vX9pL4wT3mN8", True), ("k7Qz2vX9pL4wT3mN", False),  # two thresholds a character: 17 characters are enough, 16 aren't
+    ("KQZXVPLWTMNRSYBHJ", False), ("4111-1111-1111-1111", False), ("KQZXVPLWTMNRSYBHJDGF", True), ("k7Qz2vX9pL4", False),
+])
+def test_short_strings_need_more_evidence(text, found):
+    # Made-up keys.
+    score = np.full((secrets.SYMBOLS, secrets.SYMBOLS), 2.0)
+    assert secrets.find_spans(f"a {text}, b", score, 1.0) == [("random", 2, 2 + len(text))] * found

@@ -1,9 +1,12 @@
 """URL verdicts and nearest vectors against plain versions, odd rows included."""
 
+import itertools
 import random
 import re
 
 import numpy as np
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
 from acqlens.llm import queries, url_filter, vector_search
@@ -33,19 +36,34 @@ def test_url_verdicts(spark):
     assert url_filter.judged(pages.limit(0), *lists).count() == 0
 
 
-def test_cascade_ends_where_keys_share_their_upper_half(spark, monkeypatch):
-    built, build = [], url_filter._filter_of
+def test_cascade_ends_where_keys_share_their_upper_half():
+    keys = np.array([(k << 32) + low for k in range(1, 4000) for low in (1, 2)], np.uint64)
+    levels = [*itertools.islice(url_filter.filter_levels(keys[::2], keys[1::2]), 20)]
+    assert 1 < len(levels) < 20, "the same keys pass every level"
 
-    def counted(*args):
-        built.append(args)
-        assert len(built) < 12, "the same keys pass every level"
-        return build(*args)
 
-    monkeypatch.setattr(url_filter, "_filter_of", counted)
-    keys = [(k << 32) + low for k in range(1, 40) for low in (1, 2)]
-    tables = [spark.createDataFrame([(k,) for k in some], "key long") for some in (keys, keys[::2])]
-    cascade = url_filter.build_cascade(*tables)
-    assert cascade.listed(np.array(keys, np.uint64)).tolist() == [True, False] * 39
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_cascades_are_exact_over_their_keys(spark, ranges):
+    draw = np.random.default_rng(5)
+    keys = np.unique(draw.integers(-(1 << 63), (1 << 63) - 1, 3000))
+    lists = {"block": keys[::3], "allow": keys[::50], "absent": np.array([5])}
+    universe = spark.createDataFrame([(int(k),) for k in keys], "key long")
+    listed = spark.createDataFrame([(name, int(k)) for name, some in lists.items() for k in [*some, *some]], "list string, key long")
+    filters = url_filter.build_filters(universe, listed, ranges).toArrow()
+    for name, some in lists.items():
+        cascade = url_filter.Cascade(filters.filter(pc.equal(filters["list"], name)), ranges)
+        assert keys[cascade.listed(keys.view(np.uint64))].tolist() == [k for k in some if k in keys]
+
+
+def test_filters_beyond_a_tasks_share_are_used_in_turn(spark, monkeypatch):
+    # Made-up addresses; columns named like the job's own ones pass through.
+    pages = spark.createDataFrame([(i, f"http://h{i}.example.org/a", i) for i in range(300)], "page_id long, url string, keys long")
+    block = pages.where("page_id % 3 = 0").select(url_filter.host_key(url_filter.host_of(F.col("url"))).alias("key"))
+    allow = spark.createDataFrame([("h3.example.org/",)], "key string")
+    monkeypatch.setattr(url_filter, "RANGE", 100)
+    monkeypatch.setattr(url_filter, "HELD_BYTES", 200)
+    got = url_filter.judged(pages, block, allow).collect()
+    assert {(r["page_id"], r["keys"], r["verdict"] == "block") for r in got} == {(i, i, i % 3 == 0 and i != 3) for i in range(300)}
 
 
 def test_spam_hosts_are_blocked_and_pages_of_one_address_kept(spark, tmp_path):
