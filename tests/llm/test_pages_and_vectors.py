@@ -103,3 +103,21 @@ def test_top_products(spark):
         want |= {(q, k + 1, i, -p) for k, (p, i) in enumerate(best)}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert vector_search.top_products(whole.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_meet_where_partitions_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    numbers = np.random.default_rng(6).integers(-99, 99, (300, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(numbers)], "vec_id long, vector array<long>")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        got = vector_search.top_products(table, F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.unset(merging)
+    want = []
+    for q in range(0, 300, 5):
+        best = sorted((-int(numbers[q] @ numbers[i]), i) for i in range(300) if i != q)[:5]
+        want += [(q, k + 1, i, -p) for k, (p, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == want
