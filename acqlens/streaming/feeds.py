@@ -38,8 +38,8 @@ def stream_attribution_events(spark: SparkSession, landed_path: str, paths: Stre
     """Upsert arriving events by event id, newest receipt winning; return the clean table."""
     schema = _landed(spark, landed_path).schema
     stream = read_stream(spark, landed_path, schema).select(*prep.EVENT_COLUMNS)
-    run(start_upsert(stream, ["event_id"], ["received_at_utc", "load_epoch", "data_source"], paths.log, paths.checkpoint))
-    table = compact(spark, paths.log, ["event_id"], paths.table)
+    run(start_upsert(stream, paths.log, paths.checkpoint))
+    table = compact(spark, paths.log, ["event_id"], ["received_at_utc", "load_epoch", "data_source"], paths.table)
     return prep.clean_events(table, settings)
 
 
@@ -47,8 +47,8 @@ def stream_billing_transactions(spark: SparkSession, landed_path: str, paths: St
     """Upsert arriving transactions by id, newest load winning; return the clean table."""
     schema = _landed(spark, landed_path).schema
     stream = prep.billing_columns(read_stream(spark, landed_path, schema))
-    run(start_upsert(stream, ["transaction_id"], ["load_epoch", "data_source"], paths.log, paths.checkpoint))
-    table = compact(spark, paths.log, ["transaction_id"], paths.table)
+    run(start_upsert(stream, paths.log, paths.checkpoint))
+    table = compact(spark, paths.log, ["transaction_id"], ["load_epoch", "data_source"], paths.table)
     return prep.billing_finish(table, settings)
 
 
@@ -56,9 +56,8 @@ def stream_tiktok_spend(spark: SparkSession, landed_path: str, paths: StreamPath
     """Upsert arriving TikTok hours by (UTC hour, campaign), newest load winning."""
     schema = _landed(spark, landed_path).schema
     stream = prep.tiktok_columns(read_stream(spark, landed_path, schema))
-    keys = ["stat_hour_utc", "campaign_id"]
-    run(start_upsert(stream, keys, ["load_epoch", "data_source"], paths.log, paths.checkpoint))
-    table = compact(spark, paths.log, keys, paths.table)
+    run(start_upsert(stream, paths.log, paths.checkpoint))
+    table = compact(spark, paths.log, ["stat_hour_utc", "campaign_id"], ["load_epoch", "data_source"], paths.table)
     return prep.tiktok_finish(table, settings)
 
 
@@ -70,8 +69,8 @@ def merge_meta_restatements(spark: SparkSession, landed_path: str, paths: Stream
     """
     schema = _landed(spark, landed_path).schema
     stream = prep.meta_columns(read_stream(spark, landed_path, schema, files_per_batch=8))
-    run(start_upsert(stream, list(prep.META_KEY), list(prep.META_VERSION), paths.log, paths.checkpoint))
-    table = compact(spark, paths.log, list(prep.META_KEY), paths.table)
+    run(start_upsert(stream, paths.log, paths.checkpoint))
+    table = compact(spark, paths.log, prep.META_KEY, prep.META_VERSION, paths.table)
     return table.select(
         "spend_date", "account_id", "campaign_id", "campaign_name", "spend_usd", "exported_at", "data_source"
     )

@@ -60,7 +60,7 @@ def consume(spark: SparkSession, landed: str, root: str, settings: Settings, fil
     for name, how in UPSERTS.items():
         paths, source = StreamPaths(f"{root}/{name}"), f"{landed}/{name}"
         stream = how.columns(read_stream(spark, source, spark.read.parquet(source).schema, files_per_batch))
-        run(start_upsert(stream, how.keys, how.versions, paths.log, paths.checkpoint))
+        run(start_upsert(stream, paths.log, paths.checkpoint))
     state = attribution.AttributionState(f"{root}/attribution")
     attribution.run_events(spark, f"{landed}/attribution_events", state, settings, files_per_batch)
     attribution.run_billing(spark, f"{landed}/billing_transactions", state, settings, files_per_batch)
@@ -79,7 +79,7 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 def current_report(spark: SparkSession, root: str, accounts: DataFrame, settings: Settings) -> DataFrame:
     """The daily report of all loads taken in so far."""
-    table = {name: read_table(spark, StreamPaths(f"{root}/{name}").log, how.keys) for name, how in UPSERTS.items()}
+    table = {name: read_table(spark, StreamPaths(f"{root}/{name}").log, how.keys, how.versions) for name, how in UPSERTS.items()}
     hourly = prep.tiktok_finish(table["tiktok_spend_hourly"], settings)
     rates = prep.forex_rates_latest(table["forex_rates"])
     tiktok = models.tiktok_spend_usd(prep.tiktok_spend_daily_native(hourly), rates, settings)
