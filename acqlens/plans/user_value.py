@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acqlens.config import MONEY
 from acqlens.plans import models
+from acqlens.sources.storage import stored
 
 #: Days after the install whose data a prediction may use, and the day it is made for.
 KNOWN_DAYS, TARGET_DAYS = 3, 30
@@ -61,6 +62,7 @@ def predict_user_value(ft: DataFrame, events: DataFrame, billing: DataFrame) ->
     last = F.lit(as_of).cast("date")
     split = F.when(due > last, "score").when(F.date_add(due, TEST_DAYS) > last, "test").otherwise("train")
     users = early_behaviour(ft, events, billing).where(F.date_add("install_date", KNOWN_DAYS) <= last).withColumn("split", split)
+    users = stored(users, "user_value")  # learning and predicting read them again and again
     inputs = users.withColumns({f"__{c}": F.col(c).cast("double") for c in [*FEATURES, "revenue_d30"]})
     inputs = VectorAssembler(inputCols=[f"__{c}" for c in FEATURES], outputCol="__features").transform(inputs)
     train = inputs.where((F.col("split") == "train") & (F.col("user_id") != NO_DEVICE))

@@ -7,6 +7,8 @@ import math
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 TABLES = (
     "attribution_events", "billing_transactions", "meta_spend_export", "tiktok_spend_hourly",
     "google_ads_spend", "forex_rates", "platform_daily_totals", "account_channel_map",
@@ -40,3 +42,15 @@ def bag_diff(left, right, limit: int = 5) -> str:
 
 def same_bag(left, right) -> bool:
     return norm_rows(left) == norm_rows(right)
+
+
+def counted(df, spark):
+    """df, and a counter of how often its rows are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn("user_id", seen.asNondeterministic()("user_id")), reads

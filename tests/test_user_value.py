@@ -12,7 +12,7 @@ from acqlens.config import DEFAULT
 from acqlens.plans import pseudonyms
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources.tables import Feeds
-from tests.helpers import bag_diff, same_bag
+from tests.helpers import bag_diff, counted, same_bag
 
 
 @pytest.mark.parametrize("key", [b"k", b"a longer key than one block of the digest " * 4])
@@ -67,3 +67,13 @@ def test_prediction_without_a_long_history(spark):
 
     got = user_value.predict_user_value(p.first_touch, p.attribution_events_clean, p.billing_transactions_clean).collect()
     assert all(r.split == "score" and r.predicted_d30 == float(r.revenue_d3) for r in got)
+
+
+def test_users_are_summed_once_for_learning_and_predicting(spark, data_dir):
+    from acqlens.plans import user_value
+
+    p = queries.pipeline(spark, f"{data_dir}/sf0.001")
+    billing, reads = counted(p.billing_transactions_clean.localCheckpoint(), spark)
+    predicted = user_value.predict_user_value(p.first_touch, p.attribution_events_clean, billing)
+    assert predicted.where("split = 'train'").count() and predicted.count()
+    assert reads.value <= 2 * billing.count(), "once for the last day, once for the sums"
