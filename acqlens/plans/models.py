@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, ORGANIC_CHANNEL, ORGANIC_KEY, Settings
@@ -152,6 +152,30 @@ def attribute(per_user: DataFrame, ft: DataFrame, by: Sequence[str] = ()) -> Dat
     return join_on(per_user, anchor, [("user_id", "__ft_user")], "inner", by).drop("__ft_user")
 
 
+def _installs_and_facts(per_user: DataFrame, ft: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per-user facts credited to the first-touch campaign, and one install on its own day for each first touch.
+
+    Both come from one left join, so first touch is worked out once: an inner join beside a count of installs would
+    leave out null users before the window, and Spark couldn't share the two.
+    """
+    measures = [c for c in per_user.columns if c not in {*by, "user_id", "day"}]
+    in_order = Window.partitionBy(*by, "user_id").orderBy("day")
+    numbered = per_user.withColumn("__number", F.row_number().over(in_order))
+    anchor = ft.select(
+        *by, F.col("user_id").alias("__ft_user"), F.col("first_touch_campaign_id").alias("campaign_id"),
+        F.to_date("first_install_at_local").alias("__installed"),
+    )
+    joined = join_on(anchor, numbered, [("__ft_user", "user_id")], "left", by)
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    install = F.struct(
+        F.col("__installed").alias("day"), one.alias("installs"), *[F.lit(0).cast(per_user.schema[c].dataType).alias(c) for c in measures]
+    )
+    fact = F.struct("day", zero.alias("installs"), *measures)
+    # The user's first fact brings the install along.
+    rows = F.when(F.col("__number").isNull(), F.array(install)).when(F.col("__number") == 1, F.array(install, fact)).otherwise(F.array(fact))
+    return joined.select(*by, "campaign_id", F.inline(rows))
+
+
 def events_daily(events: DataFrame, ft: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Installs, trials and purchases per report day and first-touch campaign.
 
@@ -159,17 +183,8 @@ def events_daily(events: DataFrame, ft: DataFrame, by: Sequence[str] = ()) -> Da
     purchases of users with a first touch are credited to that campaign
     whatever their own campaign id and time; other users drop out.
     """
-    zero = F.lit(0).cast("bigint")
-    installs = ft.select(
-        *by,
-        F.to_date("first_install_at_local").alias("event_date"),
-        F.col("first_touch_campaign_id").alias("campaign_id"),
-        F.lit(1).cast("bigint").alias("installs"), zero.alias("trials"), zero.alias("purchases"),
-    )
-    conv = attribute(user_conversions_daily(events, by), ft, by).select(
-        *by, F.col("day").alias("event_date"), "campaign_id", zero.alias("installs"), "trials", "purchases"
-    )
-    return installs.unionByName(conv).groupBy(*by, "event_date", "campaign_id").agg(
+    facts = _installs_and_facts(user_conversions_daily(events, by), ft, by)
+    return facts.groupBy(*by, F.col("day").alias("event_date"), "campaign_id").agg(
         F.sum("installs").cast("bigint").alias("installs"),
         F.sum("trials").cast("bigint").alias("trials"),
         F.sum("purchases").cast("bigint").alias("purchases"),
@@ -220,23 +235,11 @@ def daily_facts(events: DataFrame, billing: DataFrame, ft: DataFrame, by: Sequen
     """
     zero_money = F.lit(0).cast(MONEY)
     zero = F.lit(0).cast("bigint")
-    installs = ft.select(
-        *by,
-        F.to_date("first_install_at_local").alias("date"),
-        F.col("first_touch_campaign_id").alias("campaign_id"),
-        F.lit(1).cast("bigint").alias("installs"), zero.alias("trials"), zero.alias("purchases"),
-        zero_money.alias("gross_revenue"), zero_money.alias("refunds_signed"), zero_money.alias("net_revenue"),
-    )
     conv = user_conversions_daily(events, by).withColumns(
         {"gross_revenue": zero_money, "refunds_signed": zero_money, "net_revenue": zero_money}
     )
     rev = user_revenue_daily(billing, by).withColumns({"trials": zero, "purchases": zero})
-    per_user = conv.unionByName(rev.select(*conv.columns))
-    credited = attribute(per_user, ft, by).select(
-        *by, F.col("day").alias("date"), "campaign_id", zero.alias("installs"), "trials", "purchases",
-        "gross_revenue", "refunds_signed", "net_revenue",
-    )
-    facts = installs.unionByName(credited)
+    facts = _installs_and_facts(conv.unionByName(rev.select(*conv.columns)), ft, by).withColumnRenamed("day", "date")
     return facts.groupBy(*by, "date", F.coalesce("campaign_id", F.lit(ORGANIC_KEY)).alias("campaign_key")).agg(
         F.sum("installs").cast("bigint").alias("installs"),
         F.sum("trials").cast("bigint").alias("trials"),

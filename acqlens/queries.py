@@ -428,6 +428,8 @@ def refresh_mart_incremental(
     p = pipeline(spark, root)
     table = f"{storage.job_dir(spark, 'published_report', root)}/marketing_performance_daily"
     if not incremental.is_published(spark, table):
+        # The first publication and the refresh need the same facts.
+        p.daily_facts = storage.stored(p.daily_facts, "daily_facts")
         incremental.publish_report(p, table)
     return incremental.refresh_mart_incremental(p, table, start, end, lookback_days)
 

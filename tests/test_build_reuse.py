@@ -1,10 +1,27 @@
-"""The whole build moves the events once, however many models read them."""
+"""Jobs work out once what several of their models or steps read."""
 
 from acqlens.config import DEFAULT
 from acqlens.plans import build
+from acqlens.plans.pipeline import Pipeline
 from acqlens.sources.tables import Feeds
 
 
+def plan_of(df, spark, capsys):
+    adaptive = "spark.sql.adaptive.enabled"  # which finds shuffles to reuse only while it runs
+    spark.conf.set(adaptive, "false")
+    try:
+        capsys.readouterr()
+        df.explain()
+    finally:
+        spark.conf.set(adaptive, "true")
+    return capsys.readouterr().out.splitlines()
+
+
+def test_first_touch_is_worked_out_once_for_installs_and_credits(spark, sf001, capsys):
+    plan = plan_of(Pipeline(Feeds.from_folder(spark, sf001), DEFAULT).daily_facts, spark, capsys)
+    assert sum("Window [row_number()" in line and "event_at_utc" in line for line in plan) == 1
+
+
 def test_the_report_reads_the_events_once(spark, sf001, capsys):
     adaptive = "spark.sql.adaptive.enabled"  # which finds shuffles to reuse only while it runs
     spark.conf.set(adaptive, "false")
