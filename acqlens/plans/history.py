@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqlens.config import MONEY, Settings
 from acqlens.operators import age_micros, bag_difference, freshness_status, whole_seconds
-from acqlens.plans import spend_history
+from acqlens.plans import prep, spend_history
 from acqlens.plans.pipeline import Pipeline
 from acqlens.plans.quality import freshness_column
 from acqlens.sources.schemas import FEEDS
+from acqlens.sources.storage import stored
 from acqlens.sources.tables import SNAPSHOT, Feeds
 
+# Tells apart the two builds that a data diff compares.
+BUILD = "build"
+BEFORE, AFTER = "before", "after"
+
 RECONCILIATION_FEEDS = (
     "meta_spend_export", "tiktok_spend_hourly", "google_ads_spend", "forex_rates", "platform_daily_totals",
 )
@@ -62,10 +67,26 @@ def replay_by_snapshots(feeds: Feeds, settings: Settings) -> DataFrame:
     )
 
 
+def _latest_events_by_build(events: DataFrame, early: Column) -> DataFrame:
+    """The event rows that win deduplication in each build, found in one shuffle for both."""
+    versions = ["received_at_utc", "load_epoch", "data_source"]
+    row = F.struct(*versions, *[c for c in prep.EVENT_COLUMNS if c not in (*versions, "event_id")])
+    winners = events.groupBy("event_id").agg(F.max(F.when(early, row)).alias(BEFORE), F.max(row).alias(AFTER))
+    sides = F.array(*[F.struct(F.lit(side).alias(BUILD), F.col(side).alias("row")) for side in (BEFORE, AFTER)])
+    return winners.select("event_id", F.inline(sides)).where(F.col("row").isNotNull()).select(BUILD, "event_id", "row.*")
+
+
 def mart_data_diff(feeds: Feeds, settings: Settings, cutoff: date | str) -> DataFrame:
-    """Report rows that differ between the build up to ``cutoff`` and the full build."""
-    before = Pipeline(feeds.loaded_through(cutoff), settings).report_unsorted
-    after = Pipeline(feeds, settings).report_unsorted
+    """Report rows that differ between the build up to ``cutoff`` and the full build.
+
+    One plan computes both builds, and their reports are written before they are compared.
+    """
+    early = F.col("load_date") <= F.lit(cutoff).cast("date")
+    builds = F.explode(F.when(early, F.array(F.lit(BEFORE), F.lit(AFTER))).otherwise(F.array(F.lit(AFTER))))
+    p = Pipeline(feeds.map_feeds(lambda _, df: df.withColumn(BUILD, builds)), settings, by=(BUILD,))
+    p.latest_events = _latest_events_by_build(feeds.attribution_events, early)
+    report = stored(p.report_unsorted, "report_diff")
+    before, after = (report.where(F.col(BUILD) == side).drop(BUILD) for side in (BEFORE, AFTER))
     return bag_difference(before, after, "side")
 
 

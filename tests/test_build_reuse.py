@@ -1,7 +1,9 @@
 """Jobs work out once what several of their models or steps read."""
 
+from datetime import date
+
 from acqlens.config import DEFAULT
-from acqlens.plans import build
+from acqlens.plans import build, history
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources.tables import Feeds
 
@@ -22,6 +24,14 @@ def test_first_touch_is_worked_out_once_for_installs_and_credits(spark, sf001, c
     assert sum("Window [row_number()" in line and "event_at_utc" in line for line in plan) == 1
 
 
+def test_the_data_diff_reads_the_events_once_for_both_builds(spark, sf001, capsys, monkeypatch):
+    built = []
+    monkeypatch.setattr(history, "stored", lambda df, job: built.append(df) or df)
+    history.mart_data_diff(Feeds.from_folder(spark, sf001), DEFAULT, date(2026, 5, 10))
+    scans = [line for line in plan_of(built[0], spark, capsys) if "FileScan parquet" in line and "received_at_utc" in line]
+    assert len(scans) == 1
+
+
 def test_the_report_reads_the_events_once(spark, sf001, capsys):
     adaptive = "spark.sql.adaptive.enabled"  # which finds shuffles to reuse only while it runs
     spark.conf.set(adaptive, "false")
