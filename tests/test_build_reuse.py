@@ -3,9 +3,21 @@
 from datetime import date
 
 from acqlens.config import DEFAULT
-from acqlens.plans import build, history
+from acqlens.plans import build, erasure, history
 from acqlens.plans.pipeline import Pipeline
 from acqlens.sources.tables import Feeds
+from tests.golden import golden_feeds
+from tests.helpers import counted
+
+
+def test_erasure_reads_the_feeds_once_for_all_models(spark):
+    feeds = golden_feeds(spark)
+    billing, reads = counted(feeds.billing_transactions.localCheckpoint(), spark)
+    gone = feeds.attribution_events.select("user_id").limit(1)
+    kept = erasure.erase_users(feeds.replace(billing_transactions=billing), gone)
+    so_far = reads.value
+    build.build_marketing_mart(kept, DEFAULT, publish=False).report.collect()
+    assert reads.value == so_far
 
 
 def plan_of(df, spark, capsys):
