@@ -56,10 +56,12 @@ def shared_device_report(
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("install_campaigns"))
     )
     revenue = billing.groupBy("user_id").agg(F.sum("amount_usd").alias("__net"))
-    credited = ft.select("user_id", F.col("first_touch_campaign_id").alias("credited_campaign_id"))
+    credited = ft.select(F.col("user_id").alias("__user"), F.col("first_touch_campaign_id").alias("credited_campaign_id"))
     total = events_daily.agg(F.sum("purchases")).scalar()
     return (
-        per_id.join(campaigns, "user_id").join(credited, "user_id").join(revenue, "user_id", "left")
+        # No id is null here; a null-safe join keeps first touch as the daily events have it, so that it is worked out once.
+        per_id.join(campaigns, "user_id").join(credited, F.col("user_id").eqNullSafe(F.col("__user"))).drop("__user")
+        .join(revenue, "user_id", "left")
         .select(
             "user_id", "installs", "install_campaigns", "credited_campaign_id", "trials", "purchases",
             F.coalesce("__net", F.lit(0)).cast(MONEY).alias("net_revenue"),

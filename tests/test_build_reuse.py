@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from acqlens import queries
 from acqlens.config import DEFAULT
 from acqlens.plans import build, erasure, history
 from acqlens.plans.pipeline import Pipeline
@@ -53,3 +54,8 @@ def test_the_report_reads_the_events_once(spark, sf001, capsys):
         spark.conf.set(adaptive, "true")
     scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan parquet" in line and "received_at_utc" in line]
     assert len(scans) == 1
+
+
+def test_the_device_report_works_out_first_touch_once(spark, sf001, capsys):
+    plan = plan_of(queries.shared_device_report(spark, sf001), spark, capsys)
+    assert sum("WindowGroupLimit" in line and "Partial" in line and "event_at_utc" in line for line in plan) == 1
