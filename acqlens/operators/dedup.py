@@ -64,20 +64,19 @@ def newest_as_of(
     last).  The winner holds for every cut in [cut, valid_until).  This is
     the history of ``keep_latest`` without rebuilding it once per cut.
     """
-    cols = [c for c in df.columns]
-    payload = F.struct(*[F.col(c) for c in (*versions, *[c for c in cols if c not in versions])])
-    per_cut = df.groupBy(*keys, F.col(as_of).alias("__cut")).agg(F.max(payload).alias("__best"))
+    # The key needs no second copy in the payload, and windows over the key alone move each row once.
+    order = [*versions, *[c for c in df.columns if c not in versions and c not in keys]]
     by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("__cut")
-    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_cut.select(
-        *[F.col(k) for k in keys],
-        F.col("__cut"),
-        F.max("__best").over(running).alias("__best"),
-        F.lead("__cut").over(by_key).alias("valid_until"),
+    upto = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.select(*keys, F.col(as_of).alias("__cut"), F.struct(*order).alias("__row"))
+    best = rows.select(
+        *keys, "__cut", F.max("__row").over(upto).alias("__best"), F.lead(F.struct("__cut")).over(by_key).alias("__next")
     )
-    return out.select(
-        *[F.col(f"__best.{c}").alias(c) for c in cols if c != as_of],
+    # Of a cut's rows, the last one leads to another cut.
+    last = F.col("__next").isNull() | ~F.col("__next.__cut").eqNullSafe(F.col("__cut"))
+    return best.where(last).select(
+        *[F.col(c if c in keys else f"__best.{c}").alias(c) for c in df.columns if c != as_of],
         F.col(f"__best.{as_of}").alias(as_of),
         F.col("__cut").alias("valid_from"),
-        "valid_until",
+        F.col("__next.__cut").alias("valid_until"),
     )

@@ -25,11 +25,14 @@ CUT = "__cut"
 NEXT = "__next"
 
 
-def steps(df: DataFrame, keys: Sequence[str], values: dict[str, Column], start: str = CUT, end: str = NEXT) -> DataFrame:
+def steps(df: DataFrame, keys: Sequence[str | Column], values: dict[str, Column], start: str = CUT, end: str = NEXT) -> DataFrame:
     """+values at ``start`` and -values at ``end`` (when set), keyed by ``keys`` and ``CUT``."""
-    on = df.select(*keys, F.col(start).alias(CUT), *[v.alias(n) for n, v in values.items()])
-    off = df.where(F.col(end).isNotNull()).select(*keys, F.col(end).alias(CUT), *[(-v).alias(n) for n, v in values.items()])
-    return on.unionByName(off)
+    on = F.struct(F.col(start).alias(CUT), *[v.alias(n) for n, v in values.items()])
+    off = F.struct(F.col(end).alias(CUT), *[(-v).alias(n) for n, v in values.items()])
+    # Both come from one pass; a union would work out df twice.
+    both = F.array_compact(F.array(on, F.when(F.col(end).isNotNull(), off)))
+    rows = df.select(*keys, F.explode(both).alias("__step"))
+    return rows.select(*[c for c in rows.columns if c != "__step"], *[F.col(f"__step.{c}").alias(c) for c in (CUT, *values)])
 
 
 def with_next(df: DataFrame, keys: Sequence[str]) -> DataFrame:

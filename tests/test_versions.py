@@ -1,5 +1,7 @@
 """Version intervals agree with newest-per-key selection at every load-day cut."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,3 +28,25 @@ def test_intervals_match_keep_latest(spark, sf001, table, keys, versions):
         got = intervals.where(valid).select(*cols)
         assert same_bag(got.collect(), want.collect()), day
     intervals.unpersist()
+
+
+def _shuffles(df, capsys) -> int:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_intervals_move_each_row_once(spark, sf001, capsys):
+    raw = Feeds.from_folder(spark, sf001)["billing_transactions"]
+    assert _shuffles(newest_as_of(raw, ["transaction_id"], ["load_epoch", "data_source"]), capsys) == 1
+
+
+def test_rows_of_one_cut_give_one_interval(spark):
+    # Made-up rows: k comes twice on the first day, an older version of it on the second, a newer one on the third.
+    days = [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    rows = [("k", 1, "a", days[0]), ("k", 2, "b", days[0]), ("k", 1, "late", days[1]), ("k", 3, "c", days[2]), (None, 1, "n", days[1])]
+    found = newest_as_of(spark.createDataFrame(rows, "key string, version int, value string, load_date date"), ["key"], ["version"])
+    assert {(r.key, r.value, r.valid_from, r.valid_until) for r in found.collect()} == {
+        ("k", "b", days[0], days[1]), ("k", "b", days[1], days[2]), ("k", "c", days[2], None), (None, "n", days[1], None)
+    }
+    assert found.count() == 4
