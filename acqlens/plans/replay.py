@@ -7,12 +7,11 @@ over load days (``newest_as_of``), and every measure is written as
 load days then gives the totals as of each day.
 
 * First touch per user over time is the minimum over the install
-  versions valid at each of the user's breakpoints: a running minimum over
-  versions that are never superseded, plus superseded versions grouped by
-  (start, end), so the work per user is bounded by load days, not rows.
+  versions valid at each of the user's breakpoints.  Versions are grouped by
+  (start, end) first, so the work per user is bounded by load days, not rows.
 * Conversions and revenue are summed per (user, day, load day) first;
-  each (user, day) timeline then carries its running total to the
-  campaign of the user's first touch as of each load day.
+  each of these changes is then credited to the campaign of every first
+  touch that stands on its load day or later, for as long as it stands.
 * Spend rows follow the same intervals (``spend_history``).  The report
   repeats a day's facts for every extra spend row of the same campaign and
   day, so facts and spend-row counts are followed together per
@@ -21,6 +20,8 @@ load days then gives the totals as of each day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +35,6 @@ COUNTS = ("installs", "trials", "purchases")
 _INTERVAL = ("valid_from", "valid_until")
 
 
-def _signed(df: DataFrame, values: dict[str, Column], keys: list[Column]) -> DataFrame:
-    """+values at valid_from and -values at valid_until, as rows keyed by ``CUT``."""
-    start = df.select(*keys, F.col("valid_from").alias(CUT), *[v.alias(n) for n, v in values.items()])
-    end = df.where(F.col("valid_until").isNotNull()).select(
-        *keys, F.col("valid_until").alias(CUT), *[(-v).alias(n) for n, v in values.items()]
-    )
-    return start.unionByName(end)
-
-
 def _event_versions(feeds: Feeds, settings: Settings) -> DataFrame:
     slim = feeds.attribution_events.select(*prep.EVENT_COLUMNS, "load_date")
     versions = newest_as_of(slim, ["event_id"], ["received_at_utc", "load_epoch", "data_source"])
@@ -56,42 +48,42 @@ def _billing_versions(feeds: Feeds, settings: Settings) -> DataFrame:
 
 
 def first_touch_timeline(events: DataFrame) -> DataFrame:
-    """Per user and breakpoint: the first touch valid from it (NULL: no install)."""
-    value = F.struct(
-        F.col("event_at_utc"), F.col("event_id"), F.col("campaign_id"), F.col("platform"), F.col("event_at_local")
-    )
-    installs = events.where(F.col("event_type") == "install").select("user_id", "valid_from", "valid_until", value.alias("v"))
-    lasting = installs.where(F.col("valid_until").isNull()).groupBy("user_id", F.col("valid_from").alias(CUT)).agg(
-        F.min("v").alias("lasting")
-    )
-    passing = installs.where(F.col("valid_until").isNotNull()).groupBy("user_id", "valid_from", "valid_until").agg(
-        F.min("v").alias("passing")
+    """Per user: the load days between which a first touch stood, in order, with its campaign and local day.
+
+    ``spans`` has an entry each time one of these changes, and none while the user has no install.
+    """
+    version = F.struct("event_at_utc", "event_id", _key_of(F.col("campaign_id")).alias("campaign_key"), F.to_date("event_at_local").alias("day"))
+    installs = events.where(F.col("event_type") == "install")
+    # Versions of the same load days are combined where they are read, so a user's list is bounded by load days, not rows.
+    first = installs.groupBy("user_id", *_INTERVAL).agg(F.min(version).alias("first"))
+    users = first.groupBy("user_id").agg(F.collect_list(F.struct(*_INTERVAL, "first")).alias("versions"))
+
+    def standing(since: Column) -> Column:
+        valid = F.filter("versions", lambda v: (v["valid_from"] <= since) & (v["valid_until"].isNull() | (since < v["valid_until"])))
+        return F.array_min(F.transform(valid, lambda v: v["first"]))
+
+    def credit(state: Column) -> Column:
+        return F.struct(state["first"]["campaign_key"], state["first"]["day"])
+
+    points = F.array_sort(F.array_distinct(F.array_compact(F.concat("versions.valid_from", "versions.valid_until"))))
+    states = users.select("user_id", "versions", points.alias("points")).select(
+        "user_id", F.transform("points", lambda p: F.struct(p.alias("since"), standing(p).alias("first"))).alias("states")
     )
-    points = (
-        installs.select("user_id", F.col("valid_from").alias(CUT))
-        .unionByName(installs.where(F.col("valid_until").isNotNull()).select("user_id", F.col("valid_until").alias(CUT)))
-        .distinct()
+    changes = states.select(
+        "user_id", F.filter("states", lambda s, i: (i == 0) | (credit(s) != credit(F.get("states", i - 1)))).alias("changes")
     )
-    # Running minimum of the lasting versions at every breakpoint.
-    stacked = points.select("user_id", CUT, F.lit(None).cast(lasting.schema["lasting"].dataType).alias("lasting")).unionByName(lasting)
-    by_user = Window.partitionBy("user_id").orderBy(CUT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = stacked.select("user_id", CUT, F.min("lasting").over(by_user).alias("lasting")).groupBy("user_id", CUT).agg(
-        F.min("lasting").alias("lasting")
+    spans = F.transform(
+        "changes",
+        lambda s, i: F.struct(
+            s["since"].alias("since"), F.get("changes", i + 1)["since"].alias("until"),
+            s["first"]["campaign_key"].alias("campaign_key"), s["first"]["day"].alias("day"),
+        ),
     )
-    # Superseded versions valid at each breakpoint: one row per (start, end) group.
-    p = passing.select(F.col("user_id").alias("__p_user"), "valid_from", "valid_until", "passing")
-    active = points.join(
-        p,
-        points["user_id"].eqNullSafe(p["__p_user"]) & (p["valid_from"] <= points[CUT]) & (points[CUT] < p["valid_until"]),
-        "inner",
-    ).groupBy("user_id", CUT).agg(F.min("passing").alias("passing"))
-    a = active.select(F.col("user_id").alias("__a_user"), F.col(CUT).alias("__a_cut"), "passing")
-    both = running.join(a, running["user_id"].eqNullSafe(a["__a_user"]) & (running[CUT] == a["__a_cut"]), "left")
-    return both.select("user_id", CUT, F.least("lasting", "passing").alias("ft"))
+    return changes.select("user_id", F.filter(spans, lambda s: s["campaign_key"].isNotNull()).alias("spans"))
 
 
-def _key_of(ft: Column) -> Column:
-    return F.coalesce(ft["campaign_id"], F.lit(ORGANIC_KEY))
+def _key_of(campaign_id: Column) -> Column:
+    return F.coalesce(campaign_id, F.lit(ORGANIC_KEY))
 
 
 def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame, revenue: dict[str, Column]) -> DataFrame:
@@ -100,66 +92,53 @@ def _fact_deltas(events: DataFrame, billing: DataFrame, timeline: DataFrame, rev
     no_money = {m: F.lit(0).cast(MONEY) for m in revenue}
     sums = ("trials", "purchases", *revenue)
 
-    # Installs: one per user while a first touch exists, on its local day.
-    by_user = Window.partitionBy("user_id").orderBy(CUT)
-    segments = timeline.select("user_id", CUT, "ft", F.lead(CUT).over(by_user).alias("__next")).where(F.col("ft").isNotNull())
-    day = F.to_date(F.col("ft.event_at_local"))
-    installs = segments.select(F.col(CUT), day.alias("date"), _key_of(F.col("ft")).alias("campaign_key"), F.lit(1).cast("bigint").alias("installs")).unionByName(
-        segments.where(F.col("__next").isNotNull()).select(
-            F.col("__next").alias(CUT), day.alias("date"), _key_of(F.col("ft")).alias("campaign_key"), F.lit(-1).cast("bigint").alias("installs")
-        )
-    ).withColumns({"trials": zero, "purchases": zero, **no_money})
-
     # Conversions and revenue per (user, report day, load day), signed.
     conv = events.where(F.col("event_type").isin("trial_start", "purchase") & F.col("user_id").isNotNull())
-    conv_d = _signed(
+    conv_d = spend_history.steps(
         conv,
+        [F.col("user_id"), F.to_date("event_at_local").alias("day")],
         {
             "trials": F.when(F.col("event_type") == "trial_start", 1).otherwise(0).cast("bigint"),
             "purchases": F.when(F.col("event_type") == "purchase", 1).otherwise(0).cast("bigint"),
             **no_money,
         },
-        [F.col("user_id"), F.to_date("event_at_local").alias("day")],
+        *_INTERVAL,
     )
     bill = billing.where(F.col("user_id").isNotNull())
-    bill_d = _signed(
+    bill_d = spend_history.steps(
         bill,
-        {"trials": zero, "purchases": zero, **revenue},
         [F.col("user_id"), F.to_date("created_at_local").alias("day")],
-    )
-    deltas = conv_d.unionByName(bill_d).groupBy("user_id", "day", CUT).agg(*[F.sum(m).alias(m) for m in sums])
-
-    # Each (user, day) timeline: its deltas plus every first-touch change of the user.
-    user_days = deltas.select(F.col("user_id").alias("__ud_user"), "day").distinct()
-    changes = timeline.join(user_days, timeline["user_id"] == user_days["__ud_user"], "inner").select(
-        "user_id", "day", CUT, F.struct(F.lit(True).alias("known"), F.col("ft").alias("ft")).alias("state"),
-        *[F.lit(0).cast(deltas.schema[m].dataType).alias(m) for m in sums],
-    )
-    rows = deltas.withColumn("state", F.lit(None).cast(changes.schema["state"].dataType)).unionByName(changes)
-    per_cut = rows.groupBy("user_id", "day", CUT).agg(
-        *[F.sum(m).alias(m) for m in sums], F.max("state").alias("state"),
-    )
-    w = Window.partitionBy("user_id", "day").orderBy(CUT)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = per_cut.select(
-        "day", CUT,
-        *[F.sum(m).over(upto).alias(m) for m in sums],
-        F.last("state", ignorenulls=True).over(upto).alias("state"),
-        F.lead(CUT).over(w).alias("__next"),
-    ).where(F.col("state.ft").isNotNull())
-    key = _key_of(F.col("state.ft"))
-    credited = states.select(
-        CUT, F.col("day").alias("date"), key.alias("campaign_key"), zero.alias("installs"),
-        "trials", "purchases", *[F.col(m).cast(MONEY).alias(m) for m in revenue],
-    ).unionByName(
-        states.where(F.col("__next").isNotNull()).select(
-            F.col("__next").alias(CUT), F.col("day").alias("date"), key.alias("campaign_key"), zero.alias("installs"),
-            (-F.col("trials")).alias("trials"), (-F.col("purchases")).alias("purchases"),
-            *[(-F.col(m)).cast(MONEY).alias(m) for m in revenue],
-        )
-    )
-    return installs.unionByName(credited).groupBy(CUT, "date", "campaign_key").agg(
-        *[F.sum(m).alias(m) for m in (*COUNTS, *revenue)]
+        {"trials": zero, "purchases": zero, **revenue},
+        *_INTERVAL,
+    )
+    deltas = conv_d.unionByName(bill_d).groupBy(F.col("user_id").alias("__user"), "day", CUT).agg(*[F.sum(m).alias(m) for m in sums])
+
+    # A change counts for the first touch of its load day and for every later one, from where that stands to where it
+    # ends.  A user's first change brings along the installs: one while a first touch exists, on its local day.
+    numbered = deltas.withColumn("__number", F.row_number().over(Window.partitionBy("__user").orderBy("day", CUT)))
+    users = timeline.join(numbered, timeline["user_id"] == numbered["__user"], "left")
+
+    def entries(spans: Column, start: Callable[[Column], Column], day: Callable[[Column], Column], install: int) -> Column:
+        def entry(span: Column, cut: Column, sign: int) -> Column:
+            return F.struct(
+                cut.alias(CUT), day(span).alias("date"), span["campaign_key"].alias("campaign_key"),
+                F.lit(sign * install).cast("bigint").alias("installs"), F.lit(sign * (1 - install)).alias("sign"),
+            )
+
+        return F.flatten(F.transform(spans, lambda s: F.array(entry(s, start(s), 1), entry(s, s["until"], -1))))
+
+    later = F.filter("spans", lambda s: s["until"].isNull() | (s["until"] > F.col(CUT)))
+    facts = F.when(F.col("__number").isNotNull(), entries(later, lambda s: F.greatest(s["since"], F.col(CUT)), lambda s: F.col("day"), 0))
+    installs = F.when(F.coalesce("__number", F.lit(1)) == 1, entries(F.col("spans"), lambda s: s["since"], lambda s: s["day"], 1))
+    none = F.array().cast(users.select(installs.alias("e")).schema["e"].dataType)
+    credited = users.select(*sums, F.explode(F.concat(F.coalesce(facts, none), F.coalesce(installs, none))).alias("e")).where(
+        F.col(f"e.{CUT}").isNotNull()
+    )
+    return credited.groupBy(f"e.{CUT}", "e.date", "e.campaign_key").agg(
+        F.sum("e.installs").alias("installs"),
+        *[F.sum(F.when(F.col("e.sign") == 1, F.col(m)).when(F.col("e.sign") == -1, -F.col(m)).otherwise(F.lit(0)).cast(
+            MONEY if m in revenue else "bigint"
+        )).alias(m) for m in sums],
     )
 
 

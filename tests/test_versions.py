@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from acqlens.config import ORGANIC_KEY
 from acqlens.operators import keep_latest, newest_as_of
+from acqlens.plans import replay
 from acqlens.sources.tables import Feeds
 from tests.helpers import same_bag
 
@@ -50,3 +52,21 @@ def test_rows_of_one_cut_give_one_interval(spark):
         ("k", "b", days[0], days[1]), ("k", "b", days[1], days[2]), ("k", "c", days[2], None), (None, "n", days[1], None)
     }
     assert found.count() == 4
+
+
+def test_first_touch_over_time_lists_only_changes(spark, capsys):
+    # Made-up installs of one user: the second comes late but is earlier, and its next version moves it behind the first.
+    days = [dt.date(2026, 3, d) for d in range(1, 6)]
+    at = [dt.datetime(2026, 2, d, 12) for d in range(1, 6)]
+    rows = [
+        ("u", "install", "i1", at[2], "A", days[0], None), ("u", "install", "i2", at[0], "B", days[1], days[3]),
+        ("u", "install", "i2", at[4], "B", days[3], None), ("u", "install", "i3", at[3], "C", days[2], None),
+        ("v", "install", "i4", at[0], None, days[0], days[1]),
+    ]
+    schema = "user_id string, event_type string, event_id string, event_at_utc timestamp, campaign_id string, valid_from date, valid_until date"
+    timeline = replay.first_touch_timeline(spark.createDataFrame(rows, schema).withColumn("event_at_local", F.col("event_at_utc")))
+    assert _shuffles(timeline, capsys) == 2
+    assert {r.user_id: [(s.since, s.until, s.campaign_key) for s in r.spans] for r in timeline.collect()} == {
+        "u": [(days[0], days[1], "A"), (days[1], days[3], "B"), (days[3], None, "A")],
+        "v": [(days[0], days[1], ORGANIC_KEY)],
+    }
